@@ -31,9 +31,25 @@ CRAWL_SOURCES_DDL = "name STRING, url STRING"
 LEXICON_DDL = "token STRING, valence DOUBLE"
 RESPONSES_DDL = "request_url STRING, fetched_at TIMESTAMP, status INT, body STRING"
 
-NEWS_COLUMNS = [c.strip().split(" ")[0] for c in NEWS_DDL.split(",")]
-SOCIAL_COLUMNS = [c.strip().split(" ")[0] for c in SOCIAL_DDL.split(",")]
-METRICS_COLUMNS = [c.strip().split(" ")[0] for c in METRICS_DDL.split(",")]
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL string (commas inside type parameters are skipped)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
+
+
+NEWS_COLUMNS = column_names(NEWS_DDL)
+SOCIAL_COLUMNS = column_names(SOCIAL_DDL)
+METRICS_COLUMNS = column_names(METRICS_DDL)
 
 # Maximum lengths of the stored text columns, in characters.
 NEWS_LIMITS = {"article_id": 500, "author": 500, "url": 255}
