@@ -85,6 +85,30 @@ def _decode_text(values: pd.Series) -> pd.DataFrame:
     return _frame([classify_text(v) for v in values])
 
 
+def tag_text(text, currency) -> str | None:
+    """The JSON object in ``text`` with key ``currency`` set, as JSON text; else None.
+
+    Values are written back as Python's ``json`` writes them, so numbers keep
+    their spelling and ``NaN`` stays a number.
+    """
+    status, is_object, _ = classify_text(text)
+    if not is_object:
+        return None
+    doc = json.loads(text)
+    doc["currency"] = None if currency is None or pd.isna(currency) else int(currency)
+    return json.dumps(doc, ensure_ascii=False)
+
+
+@pandas_udf(StringType())
+def _tag_objects(texts: pd.Series, currencies: pd.Series) -> pd.Series:
+    return pd.Series([tag_text(t, c) for t, c in zip(texts, currencies)], dtype=object)
+
+
+def tag_objects(body: Column, currency: Column) -> Column:
+    """``body`` with ``currency`` set when it is one JSON object, else NULL."""
+    return _tag_objects(body, currency)
+
+
 def decode_payload(value: Column) -> Column:
     """Struct ``(status, is_object, text)`` for a BINARY payload column."""
     return _decode_bytes(value)

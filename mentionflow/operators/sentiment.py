@@ -162,15 +162,21 @@ def score_texts(texts: DataFrame, key: list[str], text_col: str, lexicon: DataFr
     for n in (1, 2, 3):
         hits = hits.join(lex.select(F.col("token").alias(f"_p{n}l"), F.lit(True).alias(f"_p{n}in")),
                          F.lower(F.col(f"_p{n}")) == F.col(f"_p{n}l"), "left")
-    v = F.col("valence")
-    v = F.when(_is_upper(F.col("_tok")) & F.col("_caps"),
-               F.when(v > 0, v + CAPS_BOOST).otherwise(v - CAPS_BOOST)).otherwise(v)
+    # Each rule reads the valence the previous rule left, so it is kept as a
+    # column after every step; nesting the expressions would grow them
+    # exponentially.
+    v = F.col("_v")
+    hits = hits.withColumn("_v", F.when(_is_upper(F.col("_tok")) & F.col("_caps"),
+                                        F.when(F.col("valence") > 0, F.col("valence") + CAPS_BOOST)
+                                        .otherwise(F.col("valence") - CAPS_BOOST))
+                           .otherwise(F.col("valence")))
     scale = {1: 1.0, 2: 0.95, 3: 0.9}
     for n in (1, 2, 3):
         prev = F.col(f"_p{n}")
         usable = prev.isNotNull() & F.col(f"_p{n}in").isNull()
-        v = F.when(usable, v + _degree(prev, v, F.col("_caps")) * scale[n]).otherwise(v)
-        v = F.when(usable & _negated(prev), v * NEGATION_SCALAR).otherwise(v)
+        hits = hits.withColumn("_v", F.when(usable, v + _degree(prev, v, F.col("_caps")) * scale[n])
+                               .otherwise(v))
+        hits = hits.withColumn("_v", F.when(usable & _negated(prev), v * NEGATION_SCALAR).otherwise(v))
     but = F.col("_but")
     v = (F.when((but > 0) & (F.col("_i") + 1 < but), v * BUT_BEFORE)
          .when((but > 0) & (F.col("_i") + 1 > but), v * BUT_AFTER).otherwise(v))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionflow.functions.jsontext import decode_body
+from mentionflow.functions.jsontext import tag_objects
 
 
 def asset_catalog(crawl_assets: DataFrame) -> DataFrame:
@@ -53,17 +53,16 @@ def crawl_publish(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Tag each fetched response that holds a JSON object with its request's asset id.
 
     Responses join requests on the exact URL; a response may match several
-    requests (one name listed under two ids). ``value`` is the body object with
-    ``currency`` set to the id (any earlier ``currency`` is replaced), as JSON.
+    requests (one name listed under two ids). The request list holds one row
+    per source and listed asset, so the join broadcasts it by its size.
+    ``value`` is the body object with ``currency`` set to the id (any earlier
+    ``currency`` is replaced), as JSON text; bodies that are not one JSON object
+    give no row.
     """
-    checked = responses.withColumn("_d", decode_body(F.col("body"))).where(F.col("_d.is_object"))
-    joined = checked.join(requests.select("topic", "crypto_id", "request_url"), "request_url")
-    body = F.try_variant_get(F.parse_json(F.col("_d.text")), "$", "map<string,variant>")
-    currency = F.coalesce(F.parse_json(F.col("crypto_id").cast("string")), F.parse_json(F.lit("null")))
-    tagged = F.map_concat(F.map_filter(body, lambda k, _: k != F.lit("currency")),
-                          F.create_map(F.lit("currency"), currency))
-    return joined.select("topic", "crypto_id", "request_url", "fetched_at",
-                         F.to_json(tagged).alias("value"))
+    joined = responses.join(requests.select("topic", "crypto_id", "request_url"), "request_url")
+    tagged = joined.select("topic", "crypto_id", "request_url", "fetched_at",
+                           tag_objects(F.col("body"), F.col("crypto_id")).alias("value"))
+    return tagged.where(F.col("value").isNotNull())
 
 
 def publish(records: DataFrame, fmt: str = "kafka", path: str | None = None,

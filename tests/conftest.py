@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,10 @@ import pytest
 
 from mentionflow.session import build_session, checkpoint_dir
 
+# Collected timestamps are converted in the Python process's zone; keep it UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
