@@ -141,3 +141,18 @@ def load_base(spark: SparkSession, tables_dir: str) -> MentionTables:
     return MentionTables(assets=read_table(spark, tables_dir, ASSETS),
                          news=read_table(spark, tables_dir, NEWS),
                          social=read_table(spark, tables_dir, SOCIAL))
+
+
+def append_snapshot(store: TableStore, snapshot_of) -> DataFrame:
+    """Append one metrics snapshot as a new batch and return the rows appended.
+
+    ``snapshot_of(first_id)`` builds the snapshot rows with ids from
+    ``first_id``; ids continue after every id in the table, and earlier
+    snapshots stay as they are.
+    """
+    store.create(METRICS)
+    batch = store.next_batch(METRICS)
+    existing = store.read(METRICS)
+    first = existing.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint") + 1).first()[0]
+    store.write_batch(METRICS, snapshot_of(first), batch)
+    return store.read(METRICS).where(F.col(BATCH) == batch).drop(BATCH)
