@@ -5,10 +5,11 @@ then joins the small per-asset results to the asset table. Spark runs these as
 partial + final hash aggregates, so a hot asset never lands whole in one task,
 and no fact table is ever joined to another one.
 
-The dashboard the engine mirrors joins both fact tables to the assets at once,
-which multiplies every news count by the asset's social row count and vice
-versa. Queries that keep those numbers say so (``fan_out``); they compute the
-same values arithmetically, in linear time.
+The dashboard's established numbers are those of joining both fact tables to
+the assets at once, which multiplies every news count by the asset's social row
+count and vice versa. Queries that keep those numbers say so (``fan_out``);
+they compute the same values arithmetically, in linear time, and
+``fan_out=False`` gives the true counts.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Batch ingest of broker records into the news and social tables.
 
-The job mirrors the source consumer: subscribe to the topics of the source
+The job follows the crawl consumer: subscribe to the topics of the source
 list, decode each record, route by topic, map each page item to a row, check it
 against the table rules and the asset list, keep the first copy of each URL,
 score its text and give it a new id. Rejected records and items are kept with

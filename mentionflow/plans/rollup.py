@@ -1,9 +1,10 @@
 """Trailing-window rollups: the per-asset metrics snapshot and its history.
 
 The rollup counts each asset's mentions fetched in the closed window
-``[as_of - window_hours, as_of]``. The snapshot the engine mirrors joins both
-fact tables at once, so its comment and score sums are multiplied by the news
-count; ``fan_out=False`` gives the plain sums.
+``[as_of - window_hours, as_of]``. By default the snapshot keeps the
+established numbers of joining both fact tables at once, in which the comment
+and score sums are multiplied by the news count; ``fan_out=False`` gives the
+plain sums.
 
 Histories (a backfill of snapshots, day-by-day movers) never loop over time
 points: each mention is expanded to the few time points whose window holds it
