@@ -45,9 +45,9 @@ def apply_engine_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is left alone. Only
-    when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered.
+    On a cluster this setting must point at shared storage; it is read from the
+    session and never replaced. Only a local session without it (as in tests)
+    gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     registered = sc._jsc.sc().getCheckpointDir()
@@ -55,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return registered.get().rstrip("/")
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         current = tempfile.mkdtemp(prefix="mentionflow-ckpt-")
     sc.setCheckpointDir(current)
     return current.rstrip("/")
