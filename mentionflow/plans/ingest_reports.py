@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators import checks, items, records, sentiment
 from mentionflow.operators.items import NEWS, SOCIAL
-from mentionflow.plans import dashboard
+from mentionflow.plans import dashboard, sql
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, assign_ids, cross_asset_urls
 from mentionflow.plans.reports import _load
 from mentionflow.sources import catalogs
@@ -192,3 +192,8 @@ def summary_after_ingest_report(spark: SparkSession, tables_dir: str) -> DataFra
                            social=tables.social.select(*plan.rows(SOCIAL).columns)
                            .unionByName(plan.rows(SOCIAL)))
     return dashboard.asset_summary(merged, as_of)
+
+
+def ingest_sql(name: str) -> str:
+    """The DuckDB statement for a crawl or subscription result (no JSON parsing involved)."""
+    return sql.load(name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mentionflow.plans import reports
+from mentionflow.plans import ingest_reports, reports
 from tests.conftest import duck, duck_rows, spark_rows
 
 REPORTS = {
@@ -36,3 +36,22 @@ def test_report_matches_sql(spark, name, folder):
     want = duck_rows(duck(tables_dir), reports.report_sql(name))
     assert len(got) == len(want)
     assert got == want
+
+
+INGEST_SQL = {
+    "asset_catalog": ingest_reports.asset_catalog_report,
+    "crawl_requests": ingest_reports.crawl_requests_report,
+    "subscribe_topics": ingest_reports.subscribe_topics_report,
+    "committed_offsets": ingest_reports.committed_offsets_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(INGEST_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_and_subscription_match_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    tables_dir = str(data_root() / folder)
+    got = spark_rows(INGEST_SQL[name](spark, tables_dir))
+    want = duck_rows(duck(tables_dir), ingest_reports.ingest_sql(name))
+    assert got == want
