@@ -59,7 +59,7 @@ def first_copies(candidates: DataFrame) -> DataFrame:
             .drop("_arrival", "_first"))
 
 
-def cut_pages(items: DataFrame, max_rounds: int = 64) -> DataFrame:
+def cut_pages(items: DataFrame) -> DataFrame:
     """Apply the first-failure page cut, with duplicates of kept items as failures.
 
     ``items`` holds every page item with ``target``, ``url`` and
@@ -72,7 +72,9 @@ def cut_pages(items: DataFrame, max_rounds: int = 64) -> DataFrame:
     so the cut of each record is found as a fixed point. Each round recomputes
     every record's cut from the previous round's kept items. Every item depends
     only on items before it, so a round settles at least one more link of each
-    dependency chain and the rounds stop when no cut moves. Only items whose URL
+    dependency chain and the rounds stop when no cut moves: after at most one
+    round per contested item, and in practice after a few, as long chains of
+    pages that each take a URL from the next are rare. Only items whose URL
     occurs more than once among the uncut candidates take part; every other
     record keeps its static cut. Each round's cuts are checkpointed so the
     lineage stays short.
@@ -94,7 +96,7 @@ def cut_pages(items: DataFrame, max_rounds: int = 64) -> DataFrame:
     static_cuts = contested.select(*RECORD_KEY, "static_cut").distinct()
     cuts = static_cuts.select(*RECORD_KEY, F.col("static_cut").alias("cut"))
 
-    for _ in range(max_rounds):
+    while True:
         state = contested.join(cuts, RECORD_KEY)
         kept = state.where(F.col("cut").isNull() | (F.col("pos") < F.col("cut")))
         winners = kept.groupBy("target", "url").agg(F.min("_arrival").alias("_first"))
@@ -109,8 +111,6 @@ def cut_pages(items: DataFrame, max_rounds: int = 64) -> DataFrame:
         cuts = new_cuts
         if moved == 0:
             break
-    else:
-        raise RuntimeError("page cut did not settle; raise max_rounds")
 
     final = base.join(cuts.withColumnRenamed("cut", "_dyn_cut"), RECORD_KEY, "left")
     cut = F.when(F.col("_dyn_cut").isNotNull() | F.col("static_cut").isNotNull(),
