@@ -232,3 +232,33 @@ __all__ = [
     "top_news_counts", "media_sentiments", "asset_summary", "summary_replay",
     "percent_change", "news_stats", "social_stats",
 ]
+
+
+def daily_sentiment(tables: MentionTables, as_of=None, days: int = 7) -> DataFrame:
+    """Per asset and UTC fetch day: each channel's mention count and mean sentiment.
+
+    Covers the ``days`` calendar days ending on ``date(as_of)``; only rows
+    fetched up to ``as_of`` count, so a past ``as_of`` replays the chart. Each
+    fact table is aggregated once by (asset, day), and the asset x day grid,
+    ``days`` rows per asset, is built with ``explode`` and joined to both. A day
+    with no rows has count 0 and a NULL mean.
+    """
+    t = as_of_value(as_of)
+    first = t.date() - dt.timedelta(days=days - 1)
+    lo, hi = ts_lit(dt.datetime.combine(first, dt.time())), ts_lit(t)
+
+    def per_day(df: DataFrame, channel: str) -> DataFrame:
+        score = F.col("sentiment_score")
+        return (df.filter(F.col("crypto_id").isNotNull() & F.col("fetch_date").between(lo, hi))
+                .groupBy("crypto_id", F.to_date("fetch_date").alias("day"))
+                .agg(F.count(F.lit(1)).alias(f"{channel}_count"),
+                     F.sum(score).alias("_sum"), F.count(score).alias("_cnt"))
+                .select("crypto_id", "day", f"{channel}_count",
+                        F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / F.col("_cnt"))
+                        .alias(f"avg_{channel}_sentiment")))
+
+    grid = tables.assets.select("crypto_id", F.explode(F.sequence(F.lit(first), F.lit(t.date()))).alias("day"))
+    return (grid.join(per_day(tables.news, "news"), ["crypto_id", "day"], "left")
+            .join(per_day(tables.social, "social"), ["crypto_id", "day"], "left")
+            .select("day", "crypto_id", _zero("news_count").alias("news_count"), "avg_news_sentiment",
+                    _zero("social_count").alias("social_count"), "avg_social_sentiment"))

@@ -44,7 +44,7 @@ class IngestInputs:
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str, url_prefix: str | None = None) -> "IngestInputs":
         sources = read_table(spark, tables_dir, "crawl_sources")
-        return cls(records=records.distinct_records(read_table(spark, tables_dir, "messages")),
+        return cls(records=read_table(spark, tables_dir, "messages"),
                    sources=sources,
                    assets=read_table(spark, tables_dir, "cryptocurrencies"),
                    stored_news=read_table(spark, tables_dir, "news_mentions"),

@@ -81,6 +81,12 @@ def summary_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.summary_replay(tables, as_of - REPLAY_LAG)
 
 
+def daily_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts and mean sentiment per asset and channel, the week up to the report time."""
+    tables, _, as_of = _load(spark, tables_dir)
+    return dashboard.daily_sentiment(tables, as_of)
+
+
 def window_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, _, as_of = _load(spark, tables_dir)
     return rollup.window_metrics(tables, as_of)

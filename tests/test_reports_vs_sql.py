@@ -23,6 +23,7 @@ REPORTS = {
     "window_metrics_intended": reports.window_metrics_intended_report,
     "metrics_backfill": reports.metrics_backfill_report,
     "movers_history": reports.movers_history_report,
+    "daily_sentiment": reports.daily_sentiment_report,
 }
 
 
