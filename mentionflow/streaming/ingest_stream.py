@@ -139,13 +139,32 @@ class StreamIngest:
         if written:
             self.refresh(batch_id)
 
+    def subscribed(self, records_df: DataFrame) -> DataFrame:
+        """Records of the topics in the source list (a semi join to the small list)."""
+        topics = (self.sources.select(F.col("name").alias("topic"))
+                  .where(F.col("topic").isNotNull()).distinct())
+        return records_df.join(topics, "topic", "left_semi")
+
+    def run_batch(self, records_df: DataFrame) -> int:
+        """Ingest a batch of records as the store's next batch; returns the rows stored.
+
+        This is the batch job over the same store: a record an earlier run
+        ingested is skipped, so a rerun over the same records stores nothing.
+        """
+        for name in st.APPEND_TABLES:
+            self.store.create(name)
+        batch_id = self.store.next_batch(st.RECORDS)
+        recs = self.new_records(self.subscribed(records_df), batch_id).checkpoint()
+        written = self.write_rows(self.plan(recs, batch_id), batch_id)
+        self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
+        if written:
+            self.refresh(batch_id)
+        return written
+
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         for name in st.APPEND_TABLES:
             self.store.create(name)
-        topics = (self.sources.select(F.col("name").alias("topic"))
-                  .where(F.col("topic").isNotNull()).distinct())
-        subscribed = stream.join(topics, "topic", "left_semi")
-        writer = (subscribed.writeStream.foreachBatch(self.process_batch)
+        writer = (self.subscribed(stream).writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
