@@ -113,11 +113,15 @@ class IngestPlan:
 
     @cached_property
     def cut(self) -> DataFrame:
-        """Page-cut outcome of every item of both targets."""
+        """Page-cut outcome of every item of both targets, checkpointed.
+
+        Both targets' rows, their sentiment inputs and the rejects read it, so
+        it is computed once.
+        """
         cols = ["target", "topic", "partition", "offset", "timestamp", "pos", "url",
                 "static_fail", "static_reason"]
         both = self.ledger[NEWS].select(*cols).unionByName(self.ledger[SOCIAL].select(*cols))
-        return dedup.cut_pages(both)
+        return dedup.cut_pages(both).checkpoint()
 
     def candidates(self, target: str) -> DataFrame:
         """Valid items with a known asset: the input of per-item URL dedup."""

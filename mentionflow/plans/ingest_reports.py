@@ -187,10 +187,10 @@ def summary_after_ingest_report(spark: SparkSession, tables_dir: str) -> DataFra
     """The per-asset summary over stored mentions plus this run's ingested rows."""
     tables, _, as_of = _load(spark, tables_dir)
     plan = _plan(spark, tables_dir, True)
+    news, social = plan.rows(NEWS), plan.rows(SOCIAL)
     merged = MentionTables(assets=tables.assets,
-                           news=tables.news.select(*plan.rows(NEWS).columns).unionByName(plan.rows(NEWS)),
-                           social=tables.social.select(*plan.rows(SOCIAL).columns)
-                           .unionByName(plan.rows(SOCIAL)))
+                           news=tables.news.select(*news.columns).unionByName(news),
+                           social=tables.social.select(*social.columns).unionByName(social))
     return dashboard.asset_summary(merged, as_of)
 
 
