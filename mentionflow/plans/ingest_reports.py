@@ -15,8 +15,10 @@ from mentionflow.operators.items import NEWS, SOCIAL
 from mentionflow.plans import dashboard, sql
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, assign_ids, cross_asset_urls
 from mentionflow.plans.reports import _load
+from mentionflow.session import scratch_dir
 from mentionflow.sources import catalogs
-from mentionflow.sources.tables import MentionTables, read_table
+from mentionflow.sources.tables import read_table
+from mentionflow.streaming.reports import build_ingest
 
 ITEM_KEY = items.ITEM_KEY
 
@@ -184,14 +186,16 @@ def rescore_stored_sentiment_report(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def summary_after_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-asset summary over stored mentions plus this run's ingested rows."""
+    """The per-asset summary over stored mentions plus this run's ingested rows.
+
+    The records are ingested as one batch into a store under the shared
+    checkpoint folder (the folder's own tables stay read-only), and the summary
+    then reads the stored tables together with what was appended.
+    """
     tables, _, as_of = _load(spark, tables_dir)
-    plan = _plan(spark, tables_dir, True)
-    news, social = plan.rows(NEWS), plan.rows(SOCIAL)
-    merged = MentionTables(assets=tables.assets,
-                           news=tables.news.select(*news.columns).unionByName(news),
-                           social=tables.social.select(*social.columns).unionByName(social))
-    return dashboard.asset_summary(merged, as_of)
+    ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "ingest"))
+    ingest.run_batch(read_table(spark, tables_dir, "messages"))
+    return dashboard.asset_summary(ingest.tables(), as_of)
 
 
 def ingest_sql(name: str) -> str:

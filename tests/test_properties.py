@@ -59,3 +59,15 @@ def test_a_second_run_stores_nothing(spark, odd):
     assert first == ir.ingest_news_report(spark, odd).count() + ir.ingest_social_report(spark, odd).count()
     assert ingest.run_batch(records) == 0
     assert ingest.store.read(st.NEWS).count() + ingest.store.read(st.SOCIAL).count() == first
+
+
+def test_summary_after_ingest_reads_the_appended_rows(spark, odd):
+    tables = MentionTables.load(spark, odd)
+    as_of = report_time(tables.news, tables.social)
+    news, social = ir.ingest_news_report(spark, odd), ir.ingest_social_report(spark, odd)
+    merged = MentionTables(assets=tables.assets,
+                           news=tables.news.select(*news.columns).unionByName(news),
+                           social=tables.social.select(*social.columns).unionByName(social))
+    cols = ["crypto_id", "change", "social_count", "news_count"]
+    want = spark_rows(dashboard.asset_summary(merged, as_of).select(*cols))
+    assert spark_rows(ir.summary_after_ingest_report(spark, odd).select(*cols)) == want
