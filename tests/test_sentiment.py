@@ -121,11 +121,13 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def scores(spark):
+@pytest.fixture(scope="module", params=["broadcast", "shuffled"])
+def scores(spark, request):
+    """Scores with the lexicon broadcast, and with it over the limit (shuffle joins)."""
     texts = spark.createDataFrame([(k, v) for k, v in CASES.items()], "key string, text string")
     lexicon = spark.createDataFrame(LEXICON, "token string, valence double")
-    out = s.score_texts(texts, ["key"], "text", lexicon)
+    limit = s.DEFAULT_BROADCAST_ROWS if request.param == "broadcast" else 0
+    out = s.score_texts(texts, ["key"], "text", lexicon, max_broadcast_rows=limit)
     return {r["key"]: r["sentiment_score"] for r in out.collect()}
 
 
