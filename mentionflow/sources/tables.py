@@ -18,8 +18,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Evaluate times in UTC: every stored time is UTC, and dates and time bounds follow it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table, ``<base_dir>/<name>.parquet``."""
+    """Read one table, ``<base_dir>/<name>.parquet``, in a UTC session."""
+    pin_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
