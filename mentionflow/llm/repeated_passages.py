@@ -9,21 +9,15 @@ Neighbouring repeated runs join into maximal repeats.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionflow.llm.hash_ranges import DEALT_SCHEMA, WIDTH, deal, gathered, narrow, range_count, widen
 from mentionflow.llm.tables import read_corpus
 from mentionflow.llm.words import pieces, text_bytes, window_hashes, word_hashes, word_starts
 
-#: Bytes of text whose runs one range of hashes holds on average.
-RANGE_BYTES = 12 << 20
-#: Bytes of a hash that are sent, besides the number of its range.
-WIDTH = 7
-
 
 def window_rows(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``length`` words within one text, and how many each text has."""
@@ -36,58 +30,28 @@ def window_rows(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], counts
 
 
-def narrow(hashes: np.ndarray) -> bytes:
-    """The low bytes of each hash; the high ones follow from its range."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH]).tobytes()
-
-
-def widen(data: bytes) -> np.ndarray:
-    full = np.zeros((len(data) // WIDTH, 8), dtype=np.uint8)
-    full[:, :WIDTH] = np.frombuffer(data, dtype=np.uint8).reshape(-1, WIDTH)
-    return full.view("<u8").ravel()
-
-
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, part, hashes): the runs of each document that a smaller doc_id holds too, by range."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(64, math.ceil(size / RANGE_BYTES))
+    ranges = range_count(docs)
 
-    def deal(batches):
+    def send(batches):
         for batch in batches:
-            for piece in pieces(batch, "text", 16 << 20):
+            for piece in pieces(batch, "text"):
                 hashes, counts = window_rows(piece.column("text"), length)
-                if not len(hashes):
-                    continue
-                part = (((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.uint32)
-                owner = np.repeat(np.arange(len(counts), dtype=np.int64), counts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-                ids = piece.column("doc_id").to_numpy()
-                rows = []
-                for k in np.flatnonzero(np.diff(cuts)):
-                    mine = order[cuts[k]:cuts[k + 1]]
-                    who, n = np.unique(owner[mine], return_counts=True)
-                    rows.append((int(k), ids[who].astype("<i8").tobytes(), n.astype("<u4").tobytes(), narrow(hashes[mine])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                    names=["part", "ids", "counts", "hashes"])
+                if len(hashes):
+                    yield deal(piece.column("doc_id").to_numpy(), counts, hashes, ranges)
 
     def find(key, table):
-        ids = np.concatenate([np.repeat(np.frombuffer(i, "<i8"), np.frombuffer(n, "<u4"))
-                              for i, n in zip(table.column("ids").to_pylist(), table.column("counts").to_pylist())])
-        hashes = np.concatenate([widen(h) for h in table.column("hashes").to_pylist()])
-        order = np.argsort(hashes, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
-        low = np.minimum.reduceat(ids[order], first)
-        late = order[ids[order] > np.repeat(low, np.diff(np.append(first, len(order))))]
+        ids, hashes, first, times = gathered(table)
+        late = np.flatnonzero(ids > np.repeat(np.minimum.reduceat(ids, first), times))
         late = late[np.argsort(ids[late], kind="stable")]
         who, at = np.unique(ids[late], return_index=True)
         cut = np.append(at, len(late))
         out = [narrow(np.unique(hashes[late[a:b]])) for a, b in zip(cut[:-1], cut[1:])]
         return pa.table({"doc_id": pa.array(who, pa.int64()), "hashes": pa.array(out, pa.binary())})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "part INT, ids BINARY, counts BINARY, hashes BINARY")
-    return dealt.groupBy("part").applyInArrow(find, "doc_id LONG, hashes BINARY")
+    return (docs.select("doc_id", "text").mapInArrow(send, DEALT_SCHEMA)
+            .groupBy("part").applyInArrow(find, "doc_id LONG, hashes BINARY"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
