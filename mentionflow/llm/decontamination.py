@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.tables import read_corpus, saved
+from mentionflow.llm.tables import read_corpus, saved, without
 
 MASKS = ("11001011",)
 WINDOW = 13
@@ -80,8 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, find_leaks(docs, benchmark))
 
 
 def find_document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.components import components
-from mentionflow.llm.tables import read_corpus, saved
+from mentionflow.llm.hash_ranges import DEALT_SCHEMA, deal, gathered, range_count
+from mentionflow.llm.tables import read_corpus, saved, sent_if_small, without
 from mentionflow.llm.words import mix, pieces, text_bytes, window_hashes, word_hashes, word_starts
 
 
@@ -71,26 +72,39 @@ class Bands:
         return np.concatenate(out)
 
 
-def sketch(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, two checksums of the set, and the join keys of its sketches."""
-    bands = Bands(percent)
+def set_sums(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id, n_shingles and two checksums of the set: equal for equal sets."""
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
-                keys = [bands.keys(s) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                flat = np.concatenate(keys).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array([np.bitwise_xor.reduce(s) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
-                    pa.array(np.array([mix(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
+                sums = [(np.bitwise_xor.reduce(s), mix(s).sum()) if len(s) else (0, 0) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array(np.array([s[k] for s in sums], np.uint64).view(np.int64)) for k in (0, 1))],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b"])
+
+    return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG")
+
+
+def shared_sketches(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(key, doc_id) for every sketch that at least two documents have."""
+    bands, ranges = Bands(percent), range_count(docs)
+
+    def send(batches):
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                keys = [bands.keys(s) for s in shingle_sets(piece.column("text"), length)]
+                yield deal(piece.column("doc_id").to_numpy(), np.array([len(k) for k in keys]), np.concatenate(keys), ranges)
+
+    def find(key, table):
+        ids, hashes, first, times = gathered(table)
+        more = np.repeat(times > 1, times)
+        part = np.array([key[0].as_py()], dtype=np.uint64)
+        return pa.table({"key": mix(hashes[more] ^ mix(part)).view(np.int64), "doc_id": ids[more]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG, keys ARRAY<LONG>")
+    return docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(find, "key LONG, doc_id LONG")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -115,7 +129,7 @@ def verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> Da
                 good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    held = saved(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    held = saved(docs.join(sent_if_small(saved(wanted, "wanted")), "doc_id", "left_semi")
                  .mapInArrow(sets, "doc_id LONG, hashes BINARY"), "shingles")
     return (pairs.join(held.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(held.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
@@ -129,17 +143,22 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     least ``percent`` of their union. ``component_id`` is the smallest doc_id
     of the group. Documents without words (null, empty, blank) link with
     nothing. Copies are compared once for all; of similar ones, each is first
-    compared with the smallest that shares a sketch, and then only with those
-    that this has not joined to it.
+    compared with the one at their centre, and then only with those that this
+    has not joined to it.
     """
-    sketched = saved(sketch(docs, length, percent), "sketches")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    sums = saved(set_sums(docs, length), "set-sums")
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = saved(sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
-    firsts = sketched.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = saved(keys.join(shared.select("key", "low"), "key"), "shared-sketches")
-    pairs = saved(members.where("low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+    classes = saved(sums.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
+    members = saved(shared_sketches(docs, length, percent)
+                    .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "shared-sketches")
+    # The text that most copies were made from shares the most sketches, so it links them best.
+    shares = members.groupBy("doc_id").count()
+    centre = F.max(F.struct("count", (-F.col("doc_id")).alias("back")))
+    lead = members.join(shares, "doc_id").groupBy("key").agg(centre.alias("lead"))
+    pairs = saved(members.join(lead, "key").groupBy("doc_id").agg(F.max("lead").alias("lead"))
+                  .select((-F.col("lead.back")).alias("to"), "doc_id").where("`to` <> doc_id")
+                  .select(F.least("to", "doc_id").alias("a"), F.greatest("to", "doc_id").alias("b")).distinct(), "pairs")
     links = saved(verified(pairs, docs, length, percent), "similar")
     found = components(links)
     placed = saved(members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -155,15 +174,14 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     found = components(links.unionByName(more))
     named = (classes.join(found.withColumnRenamed("node", "first"), "first", "left")
              .select(*same, F.coalesce("component", "first").alias("component_id")))
-    return (sketched.drop("keys").join(named, same, "left")
+    return (sums.join(named, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def keep_first_of_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones: that with the smallest doc_id."""
     groups = similar_groups(docs, length, percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("component_id <> doc_id"))
 
 
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mentionflow.session import scratch_dir
 
@@ -22,3 +23,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(ids: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored list of ids for broadcast if it has at most ``rows`` rows (about 16 MB); else leave it."""
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose key is not among ``ids``, with all their columns."""
+    dropped = saved(ids.select(key).distinct(), "dropped")
+    return docs.join(sent_if_small(dropped), key, "left_anti").select(*docs.columns)

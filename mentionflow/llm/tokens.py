@@ -1,7 +1,7 @@
 """Token ids of documents in a compact binary format, and reading them back.
 
 Texts are encoded with a byte-level BPE tokenizer. A segment holds the ids of
-some consecutive documents as blocks of 4,096 ids. Each block stores its
+some consecutive documents as blocks of 16,384 ids. Each block stores its
 minimum, the differences to it packed at a width that most of them fit, and the
 few larger ones in a list of exceptions. An index says where each block starts,
 so one document's ids can be read without the rest of its segment.
@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.tables import read_corpus, saved
 from mentionflow.llm.words import pieces, text_bytes
 
-BLOCK = 4096
+BLOCK = 16_384
 HEAD = np.dtype([("low", "<u4"), ("count", "<u2"), ("width", "u1"), ("high_width", "u1"), ("exceptions", "<u2"), ("pad", "<u2")])
 PERCENTILES = (75, 90, 95, 98, 100)
 SEGMENT_SCHEMA = ("part INT, segment INT, doc_ids BINARY, doc_lengths BINARY, n_tokens LONG, "
@@ -114,7 +115,7 @@ class TextEncoder:
     """
 
     #: Pieces kept before the memory of earlier batches is given up.
-    KEEP = 1_000_000
+    KEEP = 1_500_000
     #: Pieces that are encoded as one text.
     TOGETHER = 2_000
     #: A space and a character that is surely not a Unicode blank.
@@ -150,8 +151,9 @@ class TextEncoder:
 
     def learn(self, texts: list[str]) -> None:
         """Encode new pieces: those that begin with a plain space in long texts, cut again by byte counts."""
-        joined = [t for t in texts if self.JOINS.match(t)] if self.cut else []
-        alone = [t for t in texts if not self.JOINS.match(t)] if self.cut else texts
+        joined, alone = [], []
+        for text in texts:
+            (joined if self.cut and self.JOINS.match(text) else alone).append(text)
         groups = [joined[k:k + self.TOGETHER] for k in range(0, len(joined), self.TOGETHER)] + [[t] for t in alone]
         for group in groups:
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(group)], add_special_tokens=False)[0].ids,
@@ -190,13 +192,19 @@ class TextEncoder:
         number = parts.indices.to_numpy()
         first, lengths = first[number], lengths[number]
         ends = np.cumsum(lengths)
-        places = np.repeat(first - (ends - lengths), lengths)
-        places += np.arange(len(places))
+        places = np.repeat((first - (ends - lengths)).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
         ids = self.ids[places]
         total = np.append(0, ends)
         return ids, np.diff(total[np.searchsorted(at, rows)])
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps what earlier tasks have learned."""
+    return TextEncoder(tokenizer_file)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
                  end_id: int = 0, segment_bytes: int = 4 << 20) -> DataFrame:
     """Encode all texts and store them in ascending key order; returns the stored segments.
@@ -208,7 +216,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     from pyspark import TaskContext
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, segment = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch, text, segment_bytes):
                 ids, lengths = encoder.encode(piece.column(text))

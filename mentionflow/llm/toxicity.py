@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.tables import read_corpus, saved
+from mentionflow.llm.tables import read_corpus, saved, without
 from mentionflow.llm.words import PUNCTUATION, pieces, text_bytes, word_hashes, word_starts
 
 #: Words share this many weights by their hashes, which bounds the model's size.
@@ -208,8 +208,7 @@ def held_out() -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below one half, with all their columns."""
     model = fit(docs, labels.where(~held_out()))
-    toxic = scored(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(saved(toxic, "toxic"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, scored(docs, model).where("score >= 0.5"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
