@@ -117,7 +117,6 @@ def movers_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_sql(name: str) -> str:
     """The DuckDB statement for a report, with the report-time rules filled in."""
     params = {
-        "summary_replay": {"as_of": f"({sql.REPORT_TIME}) - INTERVAL 7 DAY"},
         "metrics_backfill": {"start": f"({sql.FIRST_CRAWL})", "end": f"({sql.REPORT_TIME})"},
         "movers_history": {"start_day": f"({sql.FIRST_DAY})", "end_day": f"({sql.REPORT_DAY})"},
     }.get(name, {"as_of": f"({sql.REPORT_TIME})"})

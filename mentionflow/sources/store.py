@@ -73,12 +73,19 @@ class TableStore:
          .partitionBy(BATCH).parquet(self.path(name)))
 
     def read(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """The table's rows, optionally only those of batches before ``before_batch``."""
+        """The table's rows, optionally only those that batch ``before_batch`` may see.
+
+        A stream's batches count up from 0 and see the batches before them.
+        Batch jobs count down from -1, so the two never write the same
+        partition; a job sees everything but its own earlier attempt.
+        """
         ddl = f"{APPEND_TABLES[name]}, {BATCH} BIGINT"
         if not self.exists(name):
             return self.spark.createDataFrame([], _schema(ddl))
         df = self.spark.read.schema(_schema(ddl)).parquet(self.path(name))
-        return df.where(F.col(BATCH) < before_batch) if before_batch is not None else df
+        if before_batch is None:
+            return df
+        return df.where(F.col(BATCH) < before_batch if before_batch >= 0 else F.col(BATCH) != before_batch)
 
     def write_batch(self, name: str, rows: DataFrame, batch: int) -> None:
         """Write ``rows`` as partition ``batch``, replacing any earlier write of it."""
@@ -88,9 +95,14 @@ class TableStore:
          .partitionBy(BATCH).parquet(self.path(name)))
 
     def next_batch(self, name: str) -> int:
-        """One past the largest batch written to the table (0 when empty)."""
+        """One past the largest stream batch written to the table (0 when there is none)."""
         top = self.read(name).select(F.max(BATCH)).first()[0]
-        return 0 if top is None else int(top) + 1
+        return 0 if top is None else max(int(top), -1) + 1
+
+    def next_job(self, name: str) -> int:
+        """The number of the next batch job that writes to the table: -1, -2 and so on."""
+        low = self.read(name).select(F.min(BATCH)).first()[0]
+        return min(0 if low is None else int(low), 0) - 1
 
     def read_assets(self) -> DataFrame:
         return self.spark.read.schema(_schema(schemas.ASSETS_DDL)).parquet(self.path(ASSETS))
@@ -151,7 +163,7 @@ def append_snapshot(store: TableStore, snapshot_of) -> DataFrame:
     snapshots stay as they are.
     """
     store.create(METRICS)
-    batch = store.next_batch(METRICS)
+    batch = store.next_job(METRICS)
     existing = store.read(METRICS)
     first = existing.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint") + 1).first()[0]
     store.write_batch(METRICS, snapshot_of(first), batch)

@@ -116,15 +116,14 @@ class StreamIngest:
         """Append a metrics snapshot over the tables as they stand after ``batch_id``.
 
         A batch's snapshot is its partition ``batch_id``, replaced if the batch
-        is replayed. Idle snapshots take negative partitions, one per refresh,
-        so a later batch never overwrites them.
+        is replayed. Idle snapshots and those of batch jobs take negative
+        partitions, one per refresh, so a later batch never overwrites them.
         """
-        tables = self.tables(before_batch=batch_id + 1)
+        tables = self.tables(before_batch=None if batch_id < 0 else batch_id + 1)
         as_of = self.refresh_as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         metrics = self.store.read(st.METRICS)
-        if idle:
-            lowest = metrics.select(F.min(st.BATCH)).first()[0]
-            partition = min(-1, (lowest or 0) - 1)
+        if idle or batch_id < 0:
+            partition = self.store.next_job(st.METRICS)
             first = next_id(metrics)
         else:
             partition = batch_id
@@ -153,7 +152,7 @@ class StreamIngest:
         """
         for name in st.APPEND_TABLES:
             self.store.create(name)
-        batch_id = self.store.next_batch(st.RECORDS)
+        batch_id = self.store.next_job(st.RECORDS)
         recs = self.new_records(self.subscribed(records_df), batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
         self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)

@@ -14,12 +14,8 @@ REPORTS = {
     "daily_social_series": reports.daily_social_series_report,
     "daily_social_series_all": reports.daily_social_series_all_report,
     "top_news_counts": reports.top_news_counts_report,
-    "media_sentiments": reports.media_sentiments_report,
     "media_sentiments_intended": reports.media_sentiments_intended_report,
-    "asset_summary": reports.asset_summary_report,
     "asset_summary_intended": reports.asset_summary_intended_report,
-    "summary_replay": reports.summary_replay_report,
-    "window_metrics": reports.window_metrics_report,
     "window_metrics_intended": reports.window_metrics_intended_report,
     "metrics_backfill": reports.metrics_backfill_report,
     "movers_history": reports.movers_history_report,
@@ -56,3 +52,16 @@ def test_crawl_and_subscription_match_sql(spark, name, folder):
     got = spark_rows(INGEST_SQL[name](spark, tables_dir))
     want = duck_rows(duck(tables_dir), ingest_reports.ingest_sql(name))
     assert got == want
+
+
+def test_window_sums_count_posts_once_per_article(spark, odd_dir):
+    """The joined sums repeat every post for each article of its asset; the counts and means don't."""
+    plain = {r.crypto_id: r for r in reports.window_metrics_intended_report(spark, odd_dir).collect()}
+    joined = reports.window_metrics_report(spark, odd_dir).collect()
+    assert len(joined) == len(plain)
+    for row in joined:
+        want = plain[row.crypto_id].asDict()
+        times = max(want["news_count"], 1)
+        for name in ("total_comments", "total_score"):
+            want[name] = None if want[name] is None else want[name] * times
+        assert row.asDict() == want

@@ -125,3 +125,16 @@ def test_idle_start_appends_one_snapshot(spark, odd):
     assert metrics.count() == 2 * ingest.base.assets.count()
     assert metrics.groupBy("id").count().where("count > 1").count() == 0
     assert ingest.last_snapshot().count() == ingest.base.assets.count()
+
+
+def test_batch_jobs_and_streams_keep_each_others_rows(spark, odd):
+    records = read_table(spark, odd, "messages")
+    ingest = build_ingest(spark, odd, scratch_dir(spark, "mixed"))
+    assert ingest.run_batch(records.where("partition % 2 = 0")) > 0
+    first = {n: ingest.store.read(n).drop(st.BATCH) for n in (st.NEWS, st.SOCIAL, st.METRICS)}
+    kept = {n: df.collect() for n, df in first.items()}
+    run(spark, odd, table_path(odd, "messages"), ingest=ingest)
+    for name, rows in kept.items():
+        now = set(map(repr, ingest.store.read(name).drop(st.BATCH).collect()))
+        assert rows and set(map(repr, rows)) < now
+    assert ingest.run_batch(records) == 0
