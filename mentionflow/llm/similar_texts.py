@@ -3,8 +3,10 @@
 A document's shingles are dealt into parts by their hashes, and each part is
 sketched as the exclusive-or of its hashes. Two sets that differ in at most d
 shingles differ in at most d parts, so with more than d parts some sketches are
-equal. The number of parts follows from the size band; documents that share a
-sketch are compared exactly.
+equal. The number of parts follows from the size band. Documents that reach each
+other by equal sketches form a cluster. Within one, bit sketches whose Hamming
+distance is never above the number of differing shingles rule out most pairs,
+and the rest are compared exactly. Large clusters are compared block by block.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from mentionflow.llm.hash_ranges import DEALT_SCHEMA, deal, gathered, range_coun
 from mentionflow.llm.tables import read_corpus, saved, sent_if_small, without
 from mentionflow.llm.words import mix, pieces, text_bytes, window_hashes, word_hashes, word_starts
 
+#: Most documents, and most shingles, that a block of a cluster holds on average.
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 1 << 20
+
 
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its shingles, ignoring the case of A to Z.
@@ -48,14 +54,19 @@ class Bands:
         return int(2 * math.log2(size) + 1e-9)
 
     def parts(self, band: int) -> tuple[int, int]:
-        """The number of parts, and how many of them may be empty in a set for the guarantee to hold."""
+        """The number of parts, and how many weak ones a set may have that need no key."""
         largest = math.ceil(2 ** ((band + 1) / 2))
         differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = 1 + differ // 25 if differ else 0
+        spare = 1 + differ // 8 if differ else 0
         return differ + 1 + spare, spare
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The sketch of every part, as keys to join on, for the bands of all possible partners' sizes."""
+        """The sketches of the parts, as keys to join on, for the bands of all possible partners' sizes.
+
+        A part of one shingle or none is weak: texts that only share a passage
+        have it in common. Similar sets have more equal parts than ``spare``, so
+        weak parts get keys only in sets that have more of them than that.
+        """
         size, out = len(hashes), []
         if not size:
             return np.zeros(0, dtype=np.uint64)
@@ -65,10 +76,13 @@ class Bands:
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             salt = mix(part[first] + np.uint64(band << 40))
-            out.append(mix(np.bitwise_xor.reduceat(hashes, first) ^ salt))
-            if parts - len(first) > spare:  # rare: such sets must also meet where both have an empty part
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-                out.append(mix(mix(empty + np.uint64((band << 40) + (1 << 39)))))
+            keys = mix(np.bitwise_xor.reduceat(hashes, first) ^ salt)
+            strong = np.diff(np.append(first, size)) > 1
+            empty = parts - len(first)
+            out.append(keys[strong] if empty + np.count_nonzero(~strong) <= spare else keys)
+            if empty > spare:
+                none = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
+                out.append(mix(mix(none + np.uint64((band << 40) + (1 << 39)))))
         return np.concatenate(out)
 
 
@@ -88,8 +102,8 @@ def set_sums(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG")
 
 
-def shared_sketches(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(key, doc_id) for every sketch that at least two documents have."""
+def sketch_links(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(a, b): each document with the first one (a) that has a sketch in common with it."""
     bands, ranges = Bands(percent), range_count(docs)
 
     def send(batches):
@@ -98,42 +112,89 @@ def shared_sketches(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 keys = [bands.keys(s) for s in shingle_sets(piece.column("text"), length)]
                 yield deal(piece.column("doc_id").to_numpy(), np.array([len(k) for k in keys]), np.concatenate(keys), ranges)
 
-    def find(key, table):
-        ids, hashes, first, times = gathered(table)
-        more = np.repeat(times > 1, times)
-        part = np.array([key[0].as_py()], dtype=np.uint64)
-        return pa.table({"key": mix(hashes[more] ^ mix(part)).view(np.int64), "doc_id": ids[more]})
+    def find(table):
+        ids, _, first, times = gathered(table)
+        lead = np.repeat(np.minimum.reduceat(ids, first), times)
+        pairs = np.unique(np.stack([lead, ids])[:, lead != ids], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(find, "a LONG, b LONG").distinct()
+
+
+def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set: each hash flips one, so two rows differ in no more bits than the sets in hashes."""
+    sizes = np.array([len(s) for s in sets])
+    width = 1 << min(max(int(np.median(sizes)).bit_length() + 1, 8), 12)
+    at = (np.concatenate(sets) & np.uint64(width - 1)).astype(np.int64)
+    flips = np.bincount(np.repeat(np.arange(len(sets)), sizes) * width + at, minlength=len(sets) * width)
+    return np.packbits((flips & 1).astype(bool).reshape(len(sets), width), axis=1).view(np.uint64)
+
+
+def spanning_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Enough of the links among these sets to join all that reach each other.
 
-    return docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(find, "key LONG, doc_id LONG")
+    If the sets come from two blocks, only links between the blocks are sought.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, blocks, sets = ids[order], blocks[order], [sets[k] for k in order]
+    sizes, bits = np.array([len(s) for s in sets]), bit_sketches(sets)
+    across, group, out = blocks.min() != blocks.max(), np.arange(len(sets)), []
+    ends = np.searchsorted(sizes * percent, sizes * 100, side="right")
+    for i, end in enumerate(ends):
+        near = np.arange(i + 1, end)
+        near = near[group[i + 1:end] != group[i]]
+        if across:
+            near = near[blocks[near] != blocks[i]]
+        if not len(near):
+            continue
+        differ = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        for j in near[differ * (100 + percent) <= (sizes[near] + sizes[i]) * (100 - percent)]:
+            if group[j] == group[i]:
+                continue
+            both = np.concatenate([sets[i], sets[j]])
+            both.sort(kind="stable")
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            if 100 * shared >= percent * (len(both) - shared):
+                out.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    return out
 
 
-def verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose shingle sets overlap enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def links_in_clusters(docs: DataFrame, clusters: DataFrame, length: int, percent: int) -> DataFrame:
+    """(a, b): links between documents of one cluster, enough to join all that reach each other.
+
+    ``clusters`` has doc_id, cluster and n_shingles. A cluster is cut into blocks
+    of bounded size, and each pair of blocks is compared on its own.
+    """
+    blocks = (clusters.groupBy("cluster").agg(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+                                              .alias("full")).select("cluster", F.ceil("full").cast("int").alias("blocks")))
+    placed = saved(clusters.join(blocks, "cluster").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)").cast("int")), "clusters")
+    sent = placed.agg(F.sum(F.col("n_shingles") * F.col("blocks"))).first()[0] or 0
+    tasks = max(64, math.ceil(sent / BLOCK_SHINGLES))
 
     def sets(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece.column("text"), length)], pa.binary())],
-                    names=["doc_id", "hashes"])
-
-    def compare(batches):
-        for batch in batches:
-            good = []
-            for one, two in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                good.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    held = saved(docs.join(sent_if_small(saved(wanted, "wanted")), "doc_id", "left_semi")
-                 .mapInArrow(sets, "doc_id LONG, hashes BINARY"), "shingles")
-    return (pairs.join(held.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
-            .join(held.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a LONG, b LONG"))
+                hashes = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"), length)], pa.binary())
+                yield piece.drop_columns(["text"]).append_column("hashes", hashes)
+
+    def compare(table):
+        keys = [table.column(c).to_numpy() for c in ("other", "one", "cluster")]
+        order = np.lexsort(keys)
+        new = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+        ids, block, hashes = table.column("doc_id").to_numpy(), table.column("block").to_numpy(), table.column("hashes").combine_chunks()
+        found = []
+        for rows in np.split(order, np.flatnonzero(new) + 1):
+            if len(rows) > 1:
+                found += spanning_links(ids[rows], block[rows], [np.frombuffer(hashes[k].as_buffer(), np.uint64) for k in rows], percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    columns = "doc_id LONG, cluster LONG, blocks INT, block INT"
+    few = sent_if_small(placed.select("doc_id", "cluster", "blocks", "block"))
+    return (docs.join(few, "doc_id").select("doc_id", "cluster", "blocks", "block", "text").mapInArrow(sets, columns + ", hashes BINARY")
+            .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("cluster", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "doc_id", "hashes")
+            .groupBy(F.expr(f"pmod(xxhash64(cluster, one, other), {tasks})").alias("task")).applyInArrow(compare, "a LONG, b LONG"))
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -142,36 +203,17 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Two documents link when their sets of ``length``-word shingles share at
     least ``percent`` of their union. ``component_id`` is the smallest doc_id
     of the group. Documents without words (null, empty, blank) link with
-    nothing. Copies are compared once for all; of similar ones, each is first
-    compared with the one at their centre, and then only with those that this
-    has not joined to it.
+    nothing. Of documents with equal sets, one is compared for all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sums = saved(set_sums(docs, length), "set-sums")
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = saved(sums.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
-    members = saved(shared_sketches(docs, length, percent)
-                    .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "shared-sketches")
-    # The text that most copies were made from shares the most sketches, so it links them best.
-    shares = members.groupBy("doc_id").count()
-    centre = F.max(F.struct("count", (-F.col("doc_id")).alias("back")))
-    lead = members.join(shares, "doc_id").groupBy("key").agg(centre.alias("lead"))
-    pairs = saved(members.join(lead, "key").groupBy("doc_id").agg(F.max("lead").alias("lead"))
-                  .select((-F.col("lead.back")).alias("to"), "doc_id").where("`to` <> doc_id")
-                  .select(F.least("to", "doc_id").alias("a"), F.greatest("to", "doc_id").alias("b")).distinct(), "pairs")
-    links = saved(verified(pairs, docs, length, percent), "similar")
-    found = components(links)
-    placed = saved(members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .select("key", "doc_id", F.coalesce("component", "doc_id").alias("c")), "placed")
-    # What is left: members of one sketch that are still in different groups.
-    mixed = placed.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x < y").select("key")
-    open_keys = placed.join(mixed, "key")
-    rest = (open_keys.alias("l").join(open_keys.alias("r"), "key")
-            .where("l.c <> r.c AND l.doc_id < r.doc_id")
-            .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = saved(verified(saved(rest, "pairs"), docs, length, percent), "similar")
-    found = components(links.unionByName(more))
+    firsts = docs.join(sent_if_small(classes.select(F.col("first").alias("doc_id"))), "doc_id", "left_semi")
+    reached = components(sketch_links(firsts, length, percent))
+    reached = reached.union(reached.select("component", "component").distinct())
+    clusters = reached.toDF("first", "cluster").join(classes, "first").select(F.col("first").alias("doc_id"), "cluster", "n_shingles")
+    found = components(links_in_clusters(firsts, clusters, length, percent))
     named = (classes.join(found.withColumnRenamed("node", "first"), "first", "left")
              .select(*same, F.coalesce("component", "first").alias("component_id")))
     return (sums.join(named, same, "left")
