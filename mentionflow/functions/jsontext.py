@@ -34,6 +34,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _finite(value):
+    if isinstance(value, int) and abs(value) >= 10 ** 38:  # more digits than a decimal holds
+        try:
+            value = float(value)
+        except OverflowError:
+            return "Infinity" if value > 0 else "-Infinity"
     if isinstance(value, float) and not math.isfinite(value):
         return "NaN" if math.isnan(value) else ("Infinity" if value > 0 else "-Infinity")
     if isinstance(value, dict):
@@ -43,6 +48,16 @@ def _finite(value):
     return value
 
 
+def _written(value, **options) -> str:
+    """JSON text; with ASCII escapes if it holds half of a character pair, which UTF-8 has no bytes for."""
+    text = json.dumps(value, ensure_ascii=False, **options)
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        text = json.dumps(value, **options)
+    return text
+
+
 def classify_bytes(raw) -> tuple[str, bool, str | None]:
     """(status, is_object, canonical JSON of an object) for one payload."""
     if raw is None:
@@ -55,6 +70,7 @@ def classify_bytes(raw) -> tuple[str, bool, str | None]:
 
 
 def classify_text(text) -> tuple[str, bool, str | None]:
+    """As ``classify_bytes``; an object nested too deeply to be read later has no canonical text."""
     if text is None:
         return "null_value", False, None
     if not text.strip():
@@ -66,7 +82,10 @@ def classify_text(text) -> tuple[str, bool, str | None]:
     if value is None:
         return "json_null", False, None
     if isinstance(value, dict):
-        return "ok", True, json.dumps(_finite(value), ensure_ascii=False, allow_nan=False)
+        try:
+            return "ok", True, _written(_finite(value), allow_nan=False)
+        except RecursionError:
+            return "ok", True, None
     return "ok", False, None
 
 
@@ -96,7 +115,7 @@ def tag_text(text, currency) -> str | None:
         return None
     doc = json.loads(text)
     doc["currency"] = None if currency is None or pd.isna(currency) else int(currency)
-    return json.dumps(doc, ensure_ascii=False)
+    return _written(doc)
 
 
 @pandas_udf(StringType())

@@ -140,9 +140,10 @@ def explode_pages(decoded: DataFrame) -> DataFrame:
     """One row per page item of routed records, with the item as a ``VARIANT``.
 
     Only objects of a known topic are read. A missing page path, a value that
-    is not an array, or an empty array yields no rows.
+    is not an array, or an empty array yields no rows. Neither does an object
+    that a ``VARIANT`` cannot hold.
     """
-    doc = F.parse_json(F.col("text"))
+    doc = F.try_parse_json(F.col("text"))
     page = None
     for topic, source in SOURCES.items():
         arr = F.try_variant_get(doc, source.page_path, "array<variant>")

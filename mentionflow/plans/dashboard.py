@@ -108,7 +108,8 @@ def top_post(tables: MentionTables) -> DataFrame:
 
 def top_movers(tables: MentionTables, as_of=None, k: int = 3) -> DataFrame:
     """Assets whose summed post score changed most from the previous day to the last one."""
-    stats = social_stats(tables.social, as_of)
+    since = F.col("fetch_date") >= minus_hours(as_of, 2 * DAY)
+    stats = social_stats(tables.social.filter(since), as_of)
     return (asset_columns(tables.assets)
             .join(stats, "crypto_id", "left")
             .select("crypto_id", "crypto_name", "symbol",

@@ -18,7 +18,7 @@ decode runs once per record and a lost executor recomputes little.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +76,10 @@ def _static_reason() -> Column:
 class IngestPlan:
     """All stages of one batch ingest over a set of broker records."""
 
-    def __init__(self, inputs: IngestInputs, subscribe: bool = True):
+    def __init__(self, inputs: IngestInputs, subscribe: bool = True,
+                 targets: tuple[str, ...] = (NEWS, SOCIAL)):
         self.inputs = inputs
+        self.targets = targets
         self.subscribe = subscribe
 
     @cached_property
@@ -94,7 +96,8 @@ class IngestPlan:
     def pages(self) -> DataFrame:
         return items.explode_pages(self.decoded)
 
-    def _checked(self, target: str) -> DataFrame:
+    def checked(self, target: str) -> DataFrame:
+        """Every page item for ``target`` with the outcome of its row and asset checks; reads no stored mention."""
         mapped = items.map_items(self.pages, target, self.inputs.url_prefix)
         validated = checks.validate_news(mapped) if target == NEWS else checks.validate_social(mapped)
         return checks.known_assets(validated, self.inputs.assets).withColumn("target", F.lit(target))
@@ -104,8 +107,8 @@ class IngestPlan:
         """Every page item per target, with its static reject reason, checkpointed."""
         stored = {NEWS: self.inputs.stored_news, SOCIAL: self.inputs.stored_social}
         out = {}
-        for target in (NEWS, SOCIAL):
-            marked = dedup.mark_stored(self._checked(target), {target: stored[target]})
+        for target in self.targets:
+            marked = dedup.mark_stored(self.checked(target), {target: stored[target]})
             out[target] = (marked.withColumn("static_reason", _static_reason())
                            .withColumn("static_fail", F.col("static_reason").isNotNull())
                            .checkpoint())
@@ -113,15 +116,15 @@ class IngestPlan:
 
     @cached_property
     def cut(self) -> DataFrame:
-        """Page-cut outcome of every item of both targets, checkpointed.
+        """Page-cut outcome of every item of all targets, checkpointed.
 
-        Both targets' rows, their sentiment inputs and the rejects read it, so
+        The targets' rows, their sentiment inputs and the rejects read it, so
         it is computed once.
         """
         cols = ["target", "topic", "partition", "offset", "timestamp", "pos", "url",
                 "static_fail", "static_reason"]
-        both = self.ledger[NEWS].select(*cols).unionByName(self.ledger[SOCIAL].select(*cols))
-        return dedup.cut_pages(both).checkpoint()
+        rows = reduce(DataFrame.unionByName, [self.ledger[t].select(*cols) for t in self.targets])
+        return dedup.cut_pages(rows).checkpoint()
 
     def candidates(self, target: str) -> DataFrame:
         """Valid items with a known asset: the input of per-item URL dedup."""
@@ -139,29 +142,33 @@ class IngestPlan:
         keys = self.cut.where(F.col("kept") & (F.col("target") == target)).select(*items.ITEM_KEY)
         return self.ledger[target].join(keys, items.ITEM_KEY, "left_semi")
 
+    def record_rejects(self) -> DataFrame:
+        """Records that give no items at all: undecodable, of an unknown topic, or too deep or large to read."""
+        reason = (F.when(F.col("status") != "ok", F.col("status"))
+                  .when(~F.col("topic").isin(*KNOWN_TOPICS), F.lit("unknown_topic"))
+                  .when(F.col("is_object") & F.try_parse_json("text").isNull(), F.lit("unreadable_json")))
+        return (self.decoded.select("topic", "partition", "offset", F.lit(None).cast("int").alias("pos"),
+                                    reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+
     def rejects(self) -> DataFrame:
         """One row per rejected record or page item, with its reason (page-cut rule)."""
-        record_rows = (self.decoded
-                       .where((F.col("status") != "ok") | ~F.col("topic").isin(*KNOWN_TOPICS))
-                       .select("topic", "partition", "offset", F.lit(None).cast("int").alias("pos"),
-                               F.when(F.col("status") != "ok", F.col("status"))
-                               .otherwise(F.lit("unknown_topic")).alias("reason")))
         item_rows = (self.cut.where(~F.col("kept"))
                      .select("topic", "partition", "offset", "pos",
                              F.when(F.col("pos") > F.col("cut"), F.lit("after_error"))
                              .when(F.col("dup_fail"), F.lit("duplicate_url"))
                              .otherwise(F.col("static_reason")).alias("reason")))
-        return record_rows.unionByName(item_rows)
+        return self.record_rejects().unionByName(item_rows)
 
     def lenient_rejects(self) -> DataFrame:
-        """Rejected items when each failing item is rejected alone."""
-        rows = None
-        for target in (NEWS, SOCIAL):
+        """Rejected records and items when each failing item is rejected alone."""
+        rows = self.record_rejects()
+        for target in self.targets:
             kept = self.lenient_kept(target).select(*items.ITEM_KEY)
             part = (self.ledger[target].join(kept, items.ITEM_KEY, "left_anti")
                     .select("topic", "partition", "offset", "pos",
                             F.coalesce(F.col("static_reason"), F.lit("duplicate_url")).alias("reason")))
-            rows = part if rows is None else rows.unionByName(part)
+            rows = rows.unionByName(part)
         return rows
 
     def rows(self, target: str, page_cut: bool = True, first_id: Column | None = None,

@@ -17,7 +17,9 @@ from mentionflow.plans.ingest import IngestInputs, IngestPlan, assign_ids, cross
 from mentionflow.plans.reports import _load
 from mentionflow.session import scratch_dir
 from mentionflow.sources import catalogs
+from mentionflow.sources.store import BATCH, RECORDS, REJECTS
 from mentionflow.sources.tables import read_table
+from mentionflow.streaming.ingest_stream import StreamIngest
 from mentionflow.streaming.reports import build_ingest
 
 ITEM_KEY = items.ITEM_KEY
@@ -37,8 +39,11 @@ def crawl_requests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tagged responses as records of their topics, and return them."""
     requests = crawl_requests_report(spark, tables_dir)
-    return catalogs.crawl_publish(read_table(spark, tables_dir, "responses"), requests)
+    tagged = catalogs.crawl_publish(read_table(spark, tables_dir, "responses"), requests).checkpoint()
+    catalogs.publish(tagged, "parquet", scratch_dir(spark, "published"))
+    return tagged
 
 
 def subscribe_topics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +56,8 @@ def decode_messages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_offsets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.committed_offsets(subscribe_topics_report(spark, tables_dir))
+    """Where to read on after an ingest: past the records whose rows are stored."""
+    return records.committed_offsets(ingested(spark, tables_dir).store.read(RECORDS))
 
 
 def explode_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def normalize_reddit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_rows(plan: IngestPlan, target: str) -> DataFrame:
-    return plan.ledger[target].where(F.col("has_currency") & ~F.col("bad_item"))
+    return plan.checked(target).where(F.col("has_currency") & ~F.col("bad_item"))
 
 
 def validate_news_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,24 +126,36 @@ def assign_ids_and_defaults_report(spark: SparkSession, tables_dir: str) -> Data
     return out
 
 
+def ingested(spark: SparkSession, tables_dir: str, *targets: str, page_cut: bool = True) -> StreamIngest:
+    """Run the batch ingest of the folder's records into a new store, for ``targets`` or for all tables.
+
+    The job appends the rows, quarantines what it rejects, and last lists the
+    records it has read; run again over the same store, it adds nothing.
+    """
+    ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "ingest"))
+    ingest.page_cut, ingest.targets = page_cut, targets or ingest.targets
+    ingest.run_batch(read_table(spark, tables_dir, "messages"))
+    return ingest
+
+
 def ingest_news_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir, True).rows(NEWS)
+    return ingested(spark, tables_dir, NEWS).store.read(NEWS).drop(BATCH)
 
 
 def ingest_social_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir, True).rows(SOCIAL)
+    return ingested(spark, tables_dir, SOCIAL).store.read(SOCIAL).drop(BATCH)
 
 
 def ingest_news_lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir, True).rows(NEWS, page_cut=False)
+    return ingested(spark, tables_dir, NEWS, page_cut=False).store.read(NEWS).drop(BATCH)
 
 
 def ingest_social_lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir, True).rows(SOCIAL, page_cut=False)
+    return ingested(spark, tables_dir, SOCIAL, page_cut=False).store.read(SOCIAL).drop(BATCH)
 
 
 def ingest_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir, True).rejects()
+    return ingested(spark, tables_dir).store.read(REJECTS).drop(BATCH)
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
@@ -193,9 +211,7 @@ def summary_after_ingest_report(spark: SparkSession, tables_dir: str) -> DataFra
     then reads the stored tables together with what was appended.
     """
     tables, _, as_of = _load(spark, tables_dir)
-    ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "ingest"))
-    ingest.run_batch(read_table(spark, tables_dir, "messages"))
-    return dashboard.asset_summary(ingest.tables(), as_of)
+    return dashboard.asset_summary(ingested(spark, tables_dir).tables(), as_of)
 
 
 def ingest_sql(name: str) -> str:

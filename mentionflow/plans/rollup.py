@@ -135,6 +135,7 @@ def metrics_backfill(tables: MentionTables, start, end, step_hours: float = 12,
         hi_bound = start + dt.timedelta(microseconds=last_k * step)
         return (df.filter(F.col("crypto_id").isNotNull()
                           & F.col("fetch_date").between(ts_lit(lo_bound), ts_lit(hi_bound)))
+                .where(k_lo <= k_hi)  # with a step above the window, some mentions are in none
                 .withColumn("k", F.explode(F.sequence(k_lo, k_hi))))
 
     news = _news_window_agg(expand(tables.news), ["crypto_id", "k"])

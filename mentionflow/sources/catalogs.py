@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.jsontext import tag_objects
+from mentionflow.schemas import RECORD_DDL
+from mentionflow.sources.tables import folder_exists
 
 
 def asset_catalog(crawl_assets: DataFrame) -> DataFrame:
@@ -66,17 +68,24 @@ def crawl_publish(responses: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def publish(records: DataFrame, fmt: str = "kafka", path: str | None = None,
-            options: dict | None = None) -> None:
+            options: dict | None = None, partitions: int = 6) -> None:
     """Write tagged responses as broker records of their source's topic.
 
     ``fmt="kafka"`` sends ``(topic, value)`` to a broker (needs the Kafka
-    connector); any file format appends records with the broker layout, the
-    fetch time as the record time.
+    connector). Any file format appends records in the broker layout to
+    ``path``: the fetch time is the record time, and offsets rise with it, from
+    past the largest one there. Run one publisher per folder.
     """
-    out = records.select("topic", F.encode(F.col("value"), "UTF-8").alias("value"),
-                         F.col("fetched_at").alias("timestamp"))
-    writer = out.write.options(**(options or {}))
+    value = F.encode(F.col("value"), "UTF-8").alias("value")
     if fmt == "kafka":
-        writer.format("kafka").save()
-    else:
-        writer.mode("append").format(fmt).save(path)
+        records.select("topic", value).write.options(**(options or {})).format("kafka").save()
+        return
+    spark = records.sparkSession
+    first = 0
+    if folder_exists(spark, path):
+        known = spark.read.options(**(options or {})).format(fmt).schema(RECORD_DDL).load(path)
+        first = known.select(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+    (records.orderBy("fetched_at", "topic", "request_url", "crypto_id")
+     .select("topic", F.expr(f"pmod(xxhash64(request_url), {partitions})").cast("int").alias("partition"),
+             (F.monotonically_increasing_id() + first).alias("offset"), F.col("fetched_at").alias("timestamp"), value)
+     .write.options(**(options or {})).mode("append").format(fmt).save(path))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mentionflow import schemas
-from mentionflow.sources.tables import MentionTables, read_table
+from mentionflow.sources.tables import MentionTables, folder_exists, read_table
 
 BATCH = "batch"
 
@@ -56,10 +56,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return folder_exists(self.spark, self.path(name))
 
     def create(self, name: str) -> None:
         """Create an empty appendable table when it is missing."""

@@ -57,3 +57,9 @@ class MentionTables:
 def read_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broker records stored as a Parquet table with the Kafka record layout."""
     return read_typed(spark, base_dir, "messages", schemas.RECORD_DDL)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

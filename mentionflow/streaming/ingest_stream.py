@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow import schemas
 from mentionflow.operators import records
-from mentionflow.operators.items import NEWS, SOCIAL
+from mentionflow.operators.items import NEWS, SOCIAL, SOURCES
 from mentionflow.plans import rollup
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, next_id
 from mentionflow.sources import store as st
@@ -85,6 +85,9 @@ class StreamIngest:
     page_cut: bool = True
     refresh_as_of: dt.datetime | None = None
     window_hours: float = 24
+    #: Tables to fill. With only one of them, the records of the other's topics are left for another
+    #: job, and no snapshot is taken.
+    targets: tuple[str, ...] = (NEWS, SOCIAL)
 
     def tables(self, before_batch: int | None = None) -> MentionTables:
         return st.StoredTables(self.base, self.store).mention_tables(before_batch)
@@ -99,12 +102,12 @@ class StreamIngest:
         inputs = IngestInputs(records=recs, sources=self.sources, assets=self.base.assets,
                               stored_news=stored.news, stored_social=stored.social,
                               lexicon=self.lexicon, url_prefix=self.url_prefix)
-        return IngestPlan(inputs, subscribe=False)
+        return IngestPlan(inputs, subscribe=False, targets=self.targets)
 
     def write_rows(self, plan: IngestPlan, batch_id: int) -> int:
         """Write the batch's table rows and rejects; returns the number of rows stored."""
         written = 0
-        for target in (NEWS, SOCIAL):
+        for target in self.targets:
             rows = plan.rows(target, page_cut=self.page_cut).checkpoint()
             self.store.write_batch(target, rows, batch_id)
             written += rows.count()
@@ -135,13 +138,15 @@ class StreamIngest:
         recs = self.new_records(batch, batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
         self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
-        if written:
+        if written and len(self.targets) > 1:
             self.refresh(batch_id)
 
     def subscribed(self, records_df: DataFrame) -> DataFrame:
         """Records of the topics in the source list (a semi join to the small list)."""
         topics = (self.sources.select(F.col("name").alias("topic"))
                   .where(F.col("topic").isNotNull()).distinct())
+        if len(self.targets) == 1:
+            topics = topics.where(F.col("topic").isin([t for t, s in SOURCES.items() if s.target in self.targets]))
         return records_df.join(topics, "topic", "left_semi")
 
     def run_batch(self, records_df: DataFrame) -> int:
@@ -156,7 +161,7 @@ class StreamIngest:
         recs = self.new_records(self.subscribed(records_df), batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
         self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
-        if written:
+        if written and len(self.targets) > 1:
             self.refresh(batch_id)
         return written
 

@@ -3,7 +3,7 @@
 Each function streams every record of ``<tables_dir>/messages.parquet`` through
 the continuous ingest into a fresh store under the shared checkpoint folder,
 with the folder's tables as the read-only stored tables, and returns what the
-stream wrote. One stream run per session and folder serves all of them.
+stream wrote.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from mentionflow.sources import store as st
 from mentionflow.sources.tables import read_table, table_path
 from mentionflow.streaming.ingest_stream import StreamIngest, record_stream
 
-_RUNS: dict[tuple[int, str], StreamIngest] = {}
-
-
 def build_ingest(spark: SparkSession, tables_dir: str, root: str) -> StreamIngest:
     """A continuous ingest of the folder's records into a store at ``root``."""
     base = st.load_base(spark, tables_dir)
@@ -31,13 +28,10 @@ def build_ingest(spark: SparkSession, tables_dir: str, root: str) -> StreamInges
 
 
 def streamed(spark: SparkSession, tables_dir: str) -> StreamIngest:
-    """Run the continuous ingest over every waiting record, once per session and folder."""
-    key = (id(spark), tables_dir)
-    if key not in _RUNS:
-        ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "stream-ingest"))
-        ingest.run_available(record_stream(spark, "parquet", table_path(tables_dir, "messages")))
-        _RUNS[key] = ingest
-    return _RUNS[key]
+    """Run the continuous ingest over every record that the folder holds now."""
+    ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "stream-ingest"))
+    ingest.run_available(record_stream(spark, "parquet", table_path(tables_dir, "messages")))
+    return ingest
 
 
 def stream_ingest_news_report(spark: SparkSession, tables_dir: str) -> DataFrame:
