@@ -3,8 +3,8 @@
 A document's shingles are dealt into parts by their hashes, and each part is
 sketched as the exclusive-or of its hashes. Two sets that differ in at most d
 shingles differ in at most d parts, so with more than d parts some sketches are
-equal. The number of parts follows from the size band. Documents that reach each
-other by equal sketches form a cluster. Within one, bit sketches whose Hamming
+equal, a rare one among them. The number of parts follows from the size band.
+Documents that reach each other by equal rare sketches form a cluster. Within one, bit sketches whose Hamming
 distance is never above the number of differing shingles rule out most pairs,
 and the rest are compared exactly. Large clusters are compared block by block.
 """
@@ -12,10 +12,11 @@ and the rest are compared exactly. Large clusters are compared block by block.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow.llm.components import components
@@ -45,65 +46,73 @@ def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
 
 
 class Bands:
-    """Size bands, each a factor of the square root of two wide, and the parts that each needs."""
+    """Size bands, each a factor of the square root of two wide, and the parts that each needs.
+
+    Of a band's parts, similar sets differ in at most ``d`` and so agree in all
+    others, a third. Hence they also agree in one of the ``d + 1`` parts whose
+    sketches are rarest in each of them. The common sketches, which come from
+    passages that many texts quote, can thus be left out without losing a pair.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
 
-    def of(self, size: int) -> int:
-        return int(2 * math.log2(size) + 1e-9)
+    def differ(self, band: int) -> int:
+        """In how many shingles, and so parts, two similar sets of a band differ at most."""
+        return 2 * math.ceil(2 ** ((band + 1) / 2)) * (100 - self.percent) // (100 + self.percent)
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """The number of parts, and how many weak ones a set may have that need no key."""
-        largest = math.ceil(2 ** ((band + 1) / 2))
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = 1 + differ // 8 if differ else 0
-        return differ + 1 + spare, spare
+    def parts(self, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For the bands of all possible partners' sizes: band, number of parts, parts in use, where each begins."""
+        size = len(hashes)
+        for band in sorted({int(2 * math.log2(n) + 1e-9) for n in (size, size * 100 // self.percent) if n}):
+            parts = self.differ(band) * 3 // 2 + 1
+            # The hashes are sorted, so each part is one stretch of them.
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            yield band, parts, part[first], first
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The sketches of the parts, as keys to join on, for the bands of all possible partners' sizes.
+        """The sketches of the parts, as keys to join on; the lowest bit tells the two bands apart.
 
-        A part of one shingle or none is weak: texts that only share a passage
-        have it in common. Similar sets have more equal parts than ``spare``, so
-        weak parts get keys only in sets that have more of them than that.
+        Empty parts count as the most common ones and get keys only where too few others are left.
         """
-        size, out = len(hashes), []
-        if not size:
-            return np.zeros(0, dtype=np.uint64)
-        for band in {self.of(size), self.of(max(size, size * 100 // self.percent))}:
-            parts, spare = self.parts(band)
-            # The hashes are sorted, so each part is one stretch of them.
-            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            salt = mix(part[first] + np.uint64(band << 40))
-            keys = mix(np.bitwise_xor.reduceat(hashes, first) ^ salt)
-            strong = np.diff(np.append(first, size)) > 1
-            empty = parts - len(first)
-            out.append(keys[strong] if empty + np.count_nonzero(~strong) <= spare else keys)
-            if empty > spare:
-                none = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-                out.append(mix(mix(none + np.uint64((band << 40) + (1 << 39)))))
+        out = [np.zeros(0, dtype=np.uint64)]
+        for band, parts, used, first in self.parts(hashes):
+            none = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)[:max(self.differ(band) + 1 - len(used), 0)]
+            keys = np.concatenate([mix(np.bitwise_xor.reduceat(hashes, first) ^ mix(used + np.uint64(band << 40))),
+                                   mix(mix(none + np.uint64((band << 40) + (1 << 39))))])
+            out.append(keys & ~np.uint64(1) | np.uint64(band & 1))
         return np.concatenate(out)
 
+    def spare(self, hashes: np.ndarray) -> list[int]:
+        """How many of the most common keys can be left out, for the even and the odd band."""
+        out = [0, 0]
+        for band, _, used, _ in self.parts(hashes):
+            out[band & 1] = max(len(used) - self.differ(band) - 1, 0)
+        return out
+
 
-def set_sums(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles and two checksums of the set: equal for equal sets."""
+def set_sums(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, two checksums that are equal for equal sets, and the keys to spare in each band."""
+    bands = Bands(percent)
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
                 sums = [(np.bitwise_xor.reduce(s), mix(s).sum()) if len(s) else (0, 0) for s in sets]
+                spare = [bands.spare(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     *(pa.array(np.array([s[k] for s in sums], np.uint64).view(np.int64)) for k in (0, 1))],
-                    names=["doc_id", "n_shingles", "sum_a", "sum_b"])
+                     *(pa.array(np.array([s[k] for s in sums], np.uint64).view(np.int64)) for k in (0, 1)),
+                     *(pa.array([s[k] for s in spare], pa.int32()) for k in (0, 1))],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "spare_even", "spare_odd"])
 
-    return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG")
+    return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG, spare_even INT, spare_odd INT")
 
 
-def sketch_links(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(a, b): each document with the first one (a) that has a sketch in common with it."""
+def sketch_links(docs: DataFrame, sums: DataFrame, length: int, percent: int) -> DataFrame:
+    """(a, b): each document with the first one (a) that shares one of its rarer sketches."""
     bands, ranges = Bands(percent), range_count(docs)
 
     def send(batches):
@@ -112,13 +121,19 @@ def sketch_links(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 keys = [bands.keys(s) for s in shingle_sets(piece.column("text"), length)]
                 yield deal(piece.column("doc_id").to_numpy(), np.array([len(k) for k in keys]), np.concatenate(keys), ranges)
 
-    def find(table):
-        ids, _, first, times = gathered(table)
-        lead = np.repeat(np.minimum.reduceat(ids, first), times)
-        pairs = np.unique(np.stack([lead, ids])[:, lead != ids], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+    def shared(table):
+        ids, hashes, _, times = gathered(table)
+        times = np.repeat(times, times)
+        return pa.table({"doc_id": ids[times > 1], "sketch": hashes[times > 1].view(np.int64), "times": times[times > 1]})
 
-    return docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(find, "a LONG, b LONG").distinct()
+    found = docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(shared, "doc_id LONG, sketch LONG, times LONG")
+    common = Window.partitionBy("doc_id", F.col("sketch") % 2).orderBy(F.desc("times"), "sketch")
+    rare = saved(found.join(sums.select("doc_id", "spare_even", "spare_odd"), "doc_id")
+                 .withColumn("place", F.row_number().over(common))
+                 .where(F.col("place") > F.when(F.col("sketch") % 2 == 0, F.col("spare_even")).otherwise(F.col("spare_odd")))
+                 .select("doc_id", "sketch"), "rare-sketches")
+    first = rare.groupBy("sketch").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rare.join(first, "sketch").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
 
 def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -206,11 +221,11 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     nothing. Of documents with equal sets, one is compared for all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sums = saved(set_sums(docs, length), "set-sums")
+    sums = saved(set_sums(docs, length, percent), "set-sums")
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = saved(sums.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
     firsts = docs.join(sent_if_small(classes.select(F.col("first").alias("doc_id"))), "doc_id", "left_semi")
-    reached = components(sketch_links(firsts, length, percent))
+    reached = components(sketch_links(firsts, sums, length, percent))
     reached = reached.union(reached.select("component", "component").distinct())
     clusters = reached.toDF("first", "cluster").join(classes, "first").select(F.col("first").alias("doc_id"), "cluster", "n_shingles")
     found = components(links_in_clusters(firsts, clusters, length, percent))
