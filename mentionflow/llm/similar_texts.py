@@ -34,14 +34,16 @@ def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
 
     A text of fewer words has one shingle of all of them; one without words has none.
     """
-    data, rows = text_bytes(column)
-    starts, before = word_starts(data, rows)
-    words = word_hashes(data, starts, lower=True)
-    by_length = {k: window_hashes(words, k, seed=length - k) for k in range(1, length + 1)}
     out = []
-    for begin, end in zip(before[:-1].tolist(), before[1:].tolist()):
-        k = min(end - begin, length)
-        out.append(np.unique(by_length[k][begin:end - k + 1]) if k else np.zeros(0, dtype=np.uint64))
+    for part in pieces(pa.RecordBatch.from_arrays([column], names=["text"]), "text", 1 << 20):
+        data, rows = text_bytes(part.column("text"))
+        starts, before = word_starts(data, rows)
+        words = word_hashes(data, starts, lower=True)
+        hashes = window_hashes(words, length)
+        for begin, end in zip(before[:-1].tolist(), before[1:].tolist()):
+            k = min(end - begin, length)
+            full = hashes[begin:end - k + 1] if k == length else window_hashes(words[begin:end], k, seed=length - k)
+            out.append(np.unique(full) if k else np.zeros(0, dtype=np.uint64))
     return out
 
 
