@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from mentionflow.session import scratch_dir
 
 
+#: Bytes of texts that Spark hands to a Python worker at once. Its own limit of 64 MB lets long texts fill an executor.
+BATCH_BYTES = 4 << 20
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``<tables_dir>/<name>.parquet``."""
+    """The table ``<tables_dir>/<name>.parquet``; the session then sends texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
