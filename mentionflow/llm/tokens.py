@@ -115,7 +115,7 @@ class TextEncoder:
     """
 
     #: Pieces kept before the memory of earlier batches is given up.
-    KEEP = 500_000
+    KEEP = 1_500_000
     #: Pieces that are encoded as one text.
     TOGETHER = 2_000
     #: A space and a character that is surely not a Unicode blank.
