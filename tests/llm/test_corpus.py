@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm import decontamination, licenses, mixing, page_text, sharding, tokens, toxicity
 from mentionflow.llm.repeated_passages import cut_repeats
-from mentionflow.llm.similar_texts import similar_groups
+from mentionflow.llm.similar_texts import set_sums, similar_groups, sketch_links
 from mentionflow.llm.similar_vectors import group_vectors
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
@@ -76,6 +76,14 @@ def test_similar_groups_equal_all_pairs(docs, length, percent):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_a_quoted_passage_makes_no_candidates(spark):
+    passage = " ".join(f"quoted{k}" for k in range(60))
+    rows = [(d, passage + " " + " ".join(f"own{d}x{k}" for k in range(140))) for d in range(40)]
+    rows.append((40, rows[7][1].replace("own7x70 ", "changed ")))
+    df = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    assert [tuple(r) for r in sketch_links(df, set_sums(df, 5, 80), 5, 80).collect()] == [(7, 40)]
+
+
 def test_repeats_equal_a_scan_in_order(docs):
     first, want = {}, {}
     for row in docs.orderBy("doc_id").collect():
