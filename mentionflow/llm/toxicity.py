@@ -20,17 +20,28 @@ from pyspark.sql import functions as F
 from mentionflow.llm.tables import read_corpus, saved, without
 from mentionflow.llm.words import PUNCTUATION, pieces, text_bytes, word_hashes, word_starts
 
-#: Words share this many weights by their hashes, which bounds the model's size.
-WEIGHTS = 1 << 18
-#: Labelled texts that the model is fitted on at most.
+#: Labelled texts that the model is fitted on at most, which also bounds its words.
 FIT_ROWS = 20_000
 #: Taken from every weight, so that long texts don't add up small ones.
 DRIFT = 1.0
 
 
 @dataclass(frozen=True)
-class Model:
+class WordWeights:
+    """Weights by the sorted 64-bit hashes of the words; the last weight is that of all other words."""
+
+    words: np.ndarray
     weights: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.words, hashes)
+        known = np.append(self.words, np.uint64(0))[at] == hashes
+        return self.weights[np.where(known, at, len(self.words))]
+
+
+@dataclass(frozen=True)
+class Model:
+    weights: WordWeights
     scale: float
     chance: float
     slope: float
@@ -44,11 +55,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.excess(best, words) + self.offset, -30, 30)))
 
 
-def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The weight number of every word, and the number of words before each text."""
+def plain_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word without its case, and the number of words before each text."""
     data, rows = text_bytes(column)
     starts, before = word_starts(data, rows, PUNCTUATION)
-    return (word_hashes(data, starts, lower=True, blanks=PUNCTUATION) % np.uint64(WEIGHTS)).astype(np.int64), before
+    return word_hashes(data, starts, lower=True, blanks=PUNCTUATION), before
 
 
 def all_segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
@@ -81,8 +92,8 @@ def best_segments(weights: np.ndarray) -> float:
     return sum(sorted((s for _, _, s in all_segments(weights)), reverse=True)[:3])
 
 
-def word_weights(labelled: DataFrame, prior: float = 0.05) -> np.ndarray:
-    """Log-odds of each word slot from rows of ``text`` and ``toxic``, less 1.6 standard errors.
+def word_weights(labelled: DataFrame, prior: float = 0.05) -> WordWeights:
+    """Log-odds of each word from rows of ``text`` and ``toxic``, less 1.6 standard errors.
 
     A word that always follows the same words comes from copies of one text.
     So a count is lowered to the number of different words before it, which
@@ -90,45 +101,46 @@ def word_weights(labelled: DataFrame, prior: float = 0.05) -> np.ndarray:
     """
 
     def count(batches):
-        seen = np.zeros((2, WEIGHTS), dtype=np.int64)
-        marks = np.zeros((2, WEIGHTS), dtype=np.uint64)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                slots, before = word_slots(piece.column("text"))
+                hashes, before = plain_hashes(piece.column("text"))
                 toxic = np.repeat(piece.column("toxic").to_numpy(), np.diff(before)) == 1
-                mark = np.uint64(1) << (np.append(0, slots[:-1]) % 64).astype(np.uint64)
+                mark = np.uint64(1) << np.append(np.uint64(0), hashes[:-1] % np.uint64(64))[:len(hashes)]
+                words, at = np.unique(hashes, return_inverse=True)
+                seen, marks = [], np.zeros((2, len(words)), dtype=np.uint64)
                 for k, mask in enumerate((~toxic, toxic)):
-                    seen[k] += np.bincount(slots[mask], minlength=WEIGHTS)
-                    np.bitwise_or.at(marks[k], slots[mask], mark[mask])
-        used = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(v[used]) for v in (*seen, *marks.view(np.int64)))],
-            names=["slot", "clean", "toxic", "clean_marks", "toxic_marks"])
-
-    sums = (labelled.mapInArrow(count, "slot LONG, clean LONG, toxic LONG, clean_marks LONG, toxic_marks LONG")
-            .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
+                    seen.append(np.bincount(at[mask], minlength=len(words)))
+                    np.bitwise_or.at(marks[k], at[mask], mark[mask])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v) for v in (words.view(np.int64), *seen, *marks.view(np.int64))],
+                    names=["word", "clean", "toxic", "clean_marks", "toxic_marks"])
+
+    sums = (labelled.mapInArrow(count, "word LONG, clean LONG, toxic LONG, clean_marks LONG, toxic_marks LONG")
+            .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
                                  *(F.bit_count(F.bit_or(c)).alias(c) for c in ("clean_marks", "toxic_marks")))
-            .toArrow())  # at most one row per slot
-    slot = sums.column("slot").to_numpy()
-    clean, toxic = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
+            .toArrow())  # one row for each word of the labelled texts
+    words = sums.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    clean, toxic = np.zeros(len(words) + 1), np.zeros(len(words) + 1)  # the last is for all other words
     for out, name in ((clean, "clean"), (toxic, "toxic")):
         marks = sums.column(f"{name}_marks").to_numpy()
         different = np.where(marks < 60, -64 * np.log1p(-np.minimum(marks, 60) / 64), np.inf)
-        out[slot] = np.minimum(sums.column(name).to_numpy(), different)
+        out[:-1] = np.minimum(sums.column(name).to_numpy(), different)[order]
     a = prior * (clean + toxic) + 0.05
     n_clean, n_toxic = clean.sum() + a.sum(), toxic.sum() + a.sum()
     odds = (np.log((toxic + a) / (n_toxic - toxic - a + 1)) - np.log((clean + a) / (n_clean - clean - a + 1)))
-    return (odds - 1.6 * np.sqrt(1 / (toxic + a) + 1 / (clean + a)) - DRIFT).astype(np.float32)
+    weights = odds - 1.6 * np.sqrt(1 / (toxic + a) + 1 / (clean + a)) - DRIFT
+    return WordWeights(words[order], weights.astype(np.float32))
 
 
-def best_passages(texts: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:
+def best_passages(texts: DataFrame, weights: WordWeights, keep: list[str]) -> DataFrame:
     """The columns ``keep``, the number of words, and the sum of the best passages of each text."""
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
-                slots, before = word_slots(piece.column("text"))
-                w = weights[slots]
+                hashes, before = plain_hashes(piece.column("text"))
+                w = weights.of(hashes)
                 best = [best_segments(w[a:b]) for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [*(piece.column(c) for c in keep), pa.array(np.diff(before)), pa.array(best, pa.float64())],
@@ -138,7 +150,7 @@ def best_passages(texts: DataFrame, weights: np.ndarray, keep: list[str]) -> Dat
     return texts.select(*keep, "text").mapInArrow(run, schema)
 
 
-def calibrated(weights: np.ndarray, words: np.ndarray, best: np.ndarray, toxic: np.ndarray) -> Model:
+def calibrated(weights: WordWeights, words: np.ndarray, best: np.ndarray, toxic: np.ndarray) -> Model:
     """Fit the chance law on clean texts, then the curve on all by Newton steps with a small ridge."""
     clean = best[toxic == 0] if (toxic == 0).any() else np.zeros(1)
     scale = float(np.clip(np.pi / np.sqrt(6) / max(clean.std(), 1e-6), 0.05, 2.0))
@@ -185,10 +197,11 @@ def toxic_passages(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
-                slots, before = word_slots(piece.column("text"))
+                hashes, before = plain_hashes(piece.column("text"))
+                weights = model.weights.of(hashes)
                 rows = []
                 for doc, a, b in zip(piece.column("doc_id").to_pylist(), before[:-1].tolist(), before[1:].tolist()):
-                    w = model.weights[slots[a:b]]
+                    w = weights[a:b]
                     if model.score(best_segments(w), b - a) >= 0.5:
                         rows += [(doc, x, y, s) for x, y, s in all_segments(w) if model.excess(s, b - a) > 0]
                 yield pa.RecordBatch.from_pylist(

@@ -19,6 +19,7 @@ from mentionflow.llm import decontamination, licenses, mixing, page_text, shardi
 from mentionflow.llm.repeated_passages import cut_repeats
 from mentionflow.llm.similar_texts import set_sums, similar_groups, sketch_links
 from mentionflow.llm.similar_vectors import group_vectors
+from mentionflow.llm.words import text_bytes, word_hashes, word_starts
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 
@@ -195,6 +196,14 @@ def test_toxic_passages_are_learned(spark):
     model = toxicity.fit(df, df.select("doc_id", "toxic").where("doc_id % 4 <> 1"))
     got = {r.doc_id: r.score >= 0.5 for r in toxicity.scored(df, model).collect()}
     assert sum(got[k] != bool(t) for k, _, t in rows) <= 9 and not got[901] and not got[902]
+    # Made-up clean words whose hashes end in the same 18 bits as that of "badword".
+    names = ["badword", *(f"rare{k}" for k in range(2_000_000))]
+    data, places = text_bytes(pa.array([" ".join(names)]))
+    ends = word_hashes(data, word_starts(data, places)[0]) % np.uint64(1 << 18)
+    alike = [names[k] for k in np.flatnonzero(ends == ends[0])[1:4]]
+    text = " ".join(w for name in alike for w in (*plain[:20], name))
+    clean = spark.createDataFrame([(1, text)], "doc_id LONG, text STRING")
+    assert len(alike) == 3 and toxicity.scored(clean, model).first().score < 0.5
 
 
 def test_segments_equal_their_definition():
