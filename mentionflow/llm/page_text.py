@@ -28,11 +28,13 @@ from mentionflow.llm.tables import read_corpus, saved
 
 #: Pages that the trees are fitted on at most.
 FIT_PAGES = 600
-PART = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|object)\b[^>]*>.*?(?:</\1\s*>|$)"
+PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+#: Elements that are left out with all they hold, if they are closed.
+SKIPPED = frozenset("script style textarea noscript template svg iframe select object".split())
 #: Elements that end an open element of the same kind of content.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -59,8 +61,23 @@ class Element:
     paragraphs: int = 0
 
 
+def unwrap_unclosed(element: Element, end: Element) -> None:
+    """From ``element`` up to below ``end``, put what unclosed skipped elements hold into their parents."""
+    while element is not end:
+        if element.tag in SKIPPED:
+            for part in element.parts:
+                if isinstance(part, Element):
+                    part.parent = element.parent
+            element.parent.parts[-1:] = element.parts
+        element = element.parent
+
+
 def parse(page: str) -> Element:
-    """The tree of a page's elements. Unclosed and misplaced tags are tolerated as browsers do, roughly."""
+    """The tree of a page's elements. Unclosed and misplaced tags are tolerated as browsers do, roughly.
+
+    An unclosed script, style, text area or comment runs to the end of the page.
+    Other skipped elements without an end tag count as empty, so no text after them is lost.
+    """
     root = here = Element("html", "", None)
     for found in PART.finditer(page):
         token, tag = found[0], (found[3] or "").lower()
@@ -71,7 +88,12 @@ def parse(page: str) -> Element:
             while up.parent and up.tag != tag:
                 up = up.parent
             if up.parent:
+                unwrap_unclosed(here, up)
+                if tag in SKIPPED:
+                    up.parent.parts.pop()
                 here = up.parent
+        elif tag in SKIPPED and found[4].endswith("/"):
+            continue
         elif tag and tag != "html":
             closed = CLOSES.get(tag, set()) | ({"p"} if tag in BREAKS_P else set())
             up = here
@@ -84,6 +106,7 @@ def parse(page: str) -> Element:
             here.parts.append(new)
             if tag not in VOID and not found[4].endswith("/"):
                 here = new
+    unwrap_unclosed(here, root)
     return root
 
 

@@ -229,6 +229,17 @@ def test_page_text_keeps_the_article():
     assert page_text.main_text(None, by_name) == page_text.main_text("", by_name) == ""
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg viewBox="0 0 1 1"/>', "<object data='x'>", "<svg-icon></svg-icon>", "<select-box>", "<script src='x'/>", "<iframe src='x' />",
+    "<svg><title>No</title><path d='M0'></svg>", "<object><p>No<object>No</object></object>", "<noscript>No <b>no</noscript>",
+    "<template><p>No</p></template>", "<style>p > b {}</style>", "<select><option>No<option>No</select>"])
+def test_page_text_goes_on_after_skipped_elements(tag):
+    by_name = [(1.0, (10, 0.5, 1.0, -1.0))]
+    page = f"<body><article><p>One</p>{tag}<p>Two</p></article><p>Three</p>"
+    assert page_text.main_text(page, by_name) == "One\nTwo\nThree"
+    assert page_text.main_text("<p>One</p><script>if (a < b) '<p>No</p>'", by_name) == "One"
+
+
 def test_empty_tables(empty):
     assert similar_groups(empty).count() == cut_repeats(empty).count() == 0
     assert tokens.read_tokens(tokens.write_tokens(empty, tokens.tokenizer_path())).count() == 0
