@@ -3,7 +3,9 @@
 A seed is a hash of the words at fixed places of an 8-word window; the places
 between are ignored. The mask is chosen so that any 13 words with at most two
 replaced still share a seed. Seeds that a document and a benchmark item share
-are candidates; the words around them are then compared one by one.
+are candidates; the words around them are then compared one by one. Items shorter
+than a window are looked up by a hash of all their words. Scripts without
+spaces between words are compared by characters.
 """
 
 from __future__ import annotations
@@ -20,12 +22,17 @@ WINDOW = 13
 REPLACED = 2
 #: Benchmark seeds that are still sent to every executor (about 32 bytes each); more are joined by a shuffle.
 SEND_ROWS = 500_000
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII other than letters and digits, and the punctuation of Chinese and Japanese.
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F\u3000-\u3004\u3008-\u303F\uFF00-\uFF0F\uFF1A-\uFF20]+"
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = (r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 
 
 def plain_words(text: str = "text") -> Column:
-    """Lower-case words of letters and digits, without empty ones at the ends."""
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_WORD), "")
+    """Lower-case words of letters and digits, without empty ones; a character of an unspaced script is a word."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, NOT_WORD), "")
 
 
 def seed_at(mask: str, number: int) -> Callable[[Column], Column]:
@@ -58,18 +65,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` is where the item lies in the document, ``equal_words`` how
     many of its ``item_words`` agree there; of several places, the best and
-    then the first. Null and empty texts have no words and match nothing, as do
-    items of fewer than eight words, which occur by chance.
+    then the first. Items of fewer than 13 words are found where all words agree.
+    Null and empty texts have no words and match nothing.
     """
     items = saved(benchmark.select("item_id", plain_words().alias("item")).distinct(), "items")
     index = saved(seeds(items.select("item_id", F.col("item").alias("w")), "item_id")
                   .withColumnRenamed("at", "item_at"), "item-seeds")
     small = index.count() <= SEND_ROWS
+    small_items = small and items.count() <= SEND_ROWS
     words = docs.select("doc_id", plain_words().alias("w"))
-    near = saved(seeds(words, "doc_id").join(F.broadcast(index) if small else index, "seed")
-                 .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-candidates")
+    near = (seeds(words, "doc_id").join(F.broadcast(index) if small else index, "seed")
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    sizes = items.select(F.size("item").alias("n")).where(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect()
+    for n in sorted(r.n for r in sizes):
+        whole = seeds(items.where(F.size("item") == n).select("item_id", F.col("item").alias("w")), "item_id", ("1" * n,)).drop("at")
+        near = near.unionByName(seeds(words, "doc_id", ("1" * n,)).join(F.broadcast(whole) if small_items else whole, "seed")
+                                .groupBy("doc_id", "item_id").agg(F.min("at").alias("shift")))
+    near = saved(near, "leak-candidates")
     same = F.transform("item", lambda word, k: F.coalesce(F.get("w", F.col("shift") + k) == word, F.lit(False)))
-    return (words.join(near, "doc_id").join(F.broadcast(items) if small else items, "item_id")
+    return (words.join(near, "doc_id").join(F.broadcast(items) if small_items else items, "item_id")
             .select("doc_id", "item_id", "shift", same.alias("same")).where(dense_window())
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct(F.size(F.filter("same", lambda x: x)).alias("n"), (-F.col("shift")).alias("back"),
@@ -79,8 +93,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark))
+    """The documents in which no benchmark item of eight or more words was found, with all their columns.
+
+    Shorter items, such as a one-word answer, stand in many texts by chance.
+    """
+    long = benchmark.where(F.size(plain_words()) >= len(MASKS[0]))
+    return without(docs, find_leaks(docs, long))
 
 
 def find_document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,6 +150,16 @@ def test_leaks_are_found_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(1, 9, 1), (2, 9, 1)}
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    chinese = "春眠不觉晓处处闻啼鸟夜来风雨声"
+    rows = [(1, "So: Who wrote it? who wrote it"), (2, f"abc{chinese}。花落"), (3, "who wrote that"), (4, "it")]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    bench = spark.createDataFrame([(7, "Who wrote it?"), (8, chinese), (9, "it"), (10, "")], "item_id LONG, text STRING")
+    found = {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(1, 7, 1, 3), (1, 9, 3, 1), (2, 8, 1, 15), (4, 9, 0, 1)}
+    assert {r.doc_id for r in decontamination.drop_leaked(docs, bench).collect()} == {1, 3, 4}
+
+
 def test_licence_places(spark):
     rows = [(1, "--All rights reserved. ALL RIGHTS, reserved"), (2, "Released under the MIT License."), (3, None),
             (4, "Licensed under CC BY-NC 4.0."), (5, "all rights are reserved by the public")]
