@@ -30,10 +30,15 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each source's documents are taken up to its target, whole, and again where it needs a second epoch."""
+    """Each source's documents are taken up to its target, whole, and again where it needs a second epoch.
+
+    Documents without words are taken once for each full epoch of their source, and at least once.
+    """
     sized = saved(mixing.with_word_count(docs.select("doc_id", "source", "text")), "sized")
     taken = mixing.take_to_targets(sized, mixing.source_targets(sized))
-    copies = (taken.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
+    epochs = F.greatest(F.lit(1), F.floor(F.round("target") / F.greatest("source_size", F.lit(1))))
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(epochs)
+    copies = (taken.select("doc_id", times.cast("int").alias("_copies"))
               .groupBy("doc_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0"))
     return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))

@@ -9,12 +9,14 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mentionflow.llm import decontamination, licenses, mixing, page_text, sharding, tokens, toxicity
 from mentionflow.llm.repeated_passages import cut_repeats
 from mentionflow.llm.similar_texts import set_sums, similar_groups, sketch_links
@@ -179,6 +181,13 @@ def test_mix_meets_its_budgets(docs):
         assert sum(r.taken for r in mine) == round(mine[0].target) and all(0 <= r.taken <= 2 * r.size for r in mine)
 
 
+def test_mix_keeps_documents_without_words(spark):
+    rows = [(1, "a", "one two"), (2, "a", None), (3, "b", " "), (4, "c", "x " * 90), (5, "c", "")]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id LONG, source STRING, text STRING"), "")
+    times = Counter(r.doc_id for r in mixed.collect())
+    assert times[1] == times[2] == 2 and times[3] == 1 and times[5] == 1
+
+
 def test_shards_are_even_and_gapless(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 97 + 16).alias("size"))
     rows = sharding.shard_records(df, "doc_id", 7)[0].collect()
