@@ -58,6 +58,8 @@ class Bands:
 
     def __init__(self, percent: int):
         self.percent = percent
+        #: A power of two, at least the number of bands that the partners of one set can be in.
+        self.kinds = 1 << (int(2 * math.log2(100 / percent)) + 1).bit_length()
 
     def differ(self, band: int) -> int:
         """In how many shingles, and so parts, two similar sets of a band differ at most."""
@@ -66,7 +68,8 @@ class Bands:
     def parts(self, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For the bands of all possible partners' sizes: band, number of parts, parts in use, where each begins."""
         size = len(hashes)
-        for band in sorted({int(2 * math.log2(n) + 1e-9) for n in (size, size * 100 // self.percent) if n}):
+        low, high = (int(2 * math.log2(n) + 1e-9) if n else 0 for n in (size, size * 100 // self.percent))
+        for band in range(low, high + 1) if size else ():
             parts = self.differ(band) * 3 // 2 + 1
             # The hashes are sorted, so each part is one stretch of them.
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -74,7 +77,7 @@ class Bands:
             yield band, parts, part[first], first
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The sketches of the parts, as keys to join on; the lowest bit tells the two bands apart.
+        """The sketches of the parts, as keys to join on; the lowest bits tell the bands apart.
 
         Empty parts count as the most common ones and get keys only where too few others are left.
         """
@@ -83,14 +86,14 @@ class Bands:
             none = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)[:max(self.differ(band) + 1 - len(used), 0)]
             keys = np.concatenate([mix(np.bitwise_xor.reduceat(hashes, first) ^ mix(used + np.uint64(band << 40))),
                                    mix(mix(none + np.uint64((band << 40) + (1 << 39))))])
-            out.append(keys & ~np.uint64(1) | np.uint64(band & 1))
+            out.append(keys & ~np.uint64(self.kinds - 1) | np.uint64(band % self.kinds))
         return np.concatenate(out)
 
     def spare(self, hashes: np.ndarray) -> list[int]:
-        """How many of the most common keys can be left out, for the even and the odd band."""
-        out = [0, 0]
+        """How many of the most common keys can be left out, by the lowest bits of the band."""
+        out = [0] * self.kinds
         for band, _, used, _ in self.parts(hashes):
-            out[band & 1] = max(len(used) - self.differ(band) - 1, 0)
+            out[band % self.kinds] = max(len(used) - self.differ(band) - 1, 0)
         return out
 
 
@@ -107,10 +110,10 @@ def set_sums(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      *(pa.array(np.array([s[k] for s in sums], np.uint64).view(np.int64)) for k in (0, 1)),
-                     *(pa.array([s[k] for s in spare], pa.int32()) for k in (0, 1))],
-                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "spare_even", "spare_odd"])
+                     pa.array(spare, pa.list_(pa.int32()))],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "spare"])
 
-    return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG, spare_even INT, spare_odd INT")
+    return docs.mapInArrow(run, "doc_id LONG, n_shingles LONG, sum_a LONG, sum_b LONG, spare ARRAY<INT>")
 
 
 def sketch_links(docs: DataFrame, sums: DataFrame, length: int, percent: int) -> DataFrame:
@@ -129,10 +132,11 @@ def sketch_links(docs: DataFrame, sums: DataFrame, length: int, percent: int) ->
         return pa.table({"doc_id": ids[times > 1], "sketch": hashes[times > 1].view(np.int64), "times": times[times > 1]})
 
     found = docs.mapInArrow(send, DEALT_SCHEMA).groupBy("part").applyInArrow(shared, "doc_id LONG, sketch LONG, times LONG")
-    common = Window.partitionBy("doc_id", F.col("sketch") % 2).orderBy(F.desc("times"), "sketch")
-    rare = saved(found.join(sums.select("doc_id", "spare_even", "spare_odd"), "doc_id")
+    kind = (F.col("sketch") % bands.kinds).cast("int")
+    common = Window.partitionBy("doc_id", kind).orderBy(F.desc("times"), "sketch")
+    rare = saved(found.join(sums.select("doc_id", "spare"), "doc_id")
                  .withColumn("place", F.row_number().over(common))
-                 .where(F.col("place") > F.when(F.col("sketch") % 2 == 0, F.col("spare_even")).otherwise(F.col("spare_odd")))
+                 .where(F.col("place") > F.get("spare", kind))
                  .select("doc_id", "sketch"), "rare-sketches")
     first = rare.groupBy("sketch").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return rare.join(first, "sketch").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()

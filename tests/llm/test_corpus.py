@@ -79,6 +79,13 @@ def test_similar_groups_equal_all_pairs(docs, length, percent):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent,size", [(60, 45), (60, 37), (30, 20), (75, 45)])
+def test_sets_of_different_size_link_at_low_thresholds(spark, percent, size):
+    text = [f"w{k}" for k in range(64)]  # 60 shingles
+    df = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:size + 4]))], "doc_id LONG, text STRING")
+    assert {r.component_id for r in similar_groups(df, 5, percent).collect()} == {1}
+
+
 def test_a_quoted_passage_makes_no_candidates(spark):
     passage = " ".join(f"quoted{k}" for k in range(60))
     rows = [(d, passage + " " + " ".join(f"own{d}x{k}" for k in range(140))) for d in range(40)]
