@@ -29,6 +29,11 @@ def rotation(dims: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def cell_radius(limit: float, dims: int) -> float:
+    """How far apart two close vectors are at most in one of their blocks; not so small that cells outgrow a byte."""
+    return max(float(np.sqrt(limit * -(-dims // min(BLOCKS, dims)) / dims)), 0.01)
+
+
 def cell_rows(vectors: np.ndarray, radius: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each block: which vectors, the lowest cell of each, and the cell.
 
@@ -102,7 +107,7 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
                 ids = np.array([r[0] for r in mine])
                 labels = np.array([r[1] for r in mine])
                 full = np.stack([r[2] for r in mine]) @ rotation(dims)
-                radius = float(np.sqrt(limit * -(-dims // min(BLOCKS, dims)) / dims))
+                radius = cell_radius(limit, dims)
                 for block, who, cells in cell_rows(full, radius):
                     names = [bytes([b]) + c.tobytes() for b, c in zip(block.tolist(), cells)]
                     for k in range(0, len(who), 4096):
@@ -116,13 +121,13 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
     def link(key, table):
         dims, cell, i, j = (k.as_py() for k in key[1:])
         block, place = cell[0], np.frombuffer(cell[1:], dtype=np.int8)
-        radius = float(np.sqrt(limit * -(-dims // min(BLOCKS, dims)) / dims))
+        radius = cell_radius(limit, dims)
         chunk = table.column("chunk").to_numpy()
         ids = table.column("vec_id").to_numpy()
         full = np.frombuffer(b"".join(table.column("v").to_pylist()), dtype=np.float64).reshape(-1, dims)
         left = np.flatnonzero(chunk == i)
         right = np.flatnonzero(chunk == j)
-        close = full[left] @ full[right].T >= cosine
+        close = full[left] @ full[right].T >= cosine - 1e-12  # rounding must not part equal vectors
         if close.any():
             close &= first_shared(full[left], full[right], block, place, limit, radius)
         close &= ids[left][:, None] != ids[right][None]

@@ -120,6 +120,12 @@ def test_vector_groups_equal_all_pairs(spark):
     assert links and got == {i: (sum(i in p for p in links), r) for i, r in want.items()}
 
 
+def test_exact_copies_link_at_cosine_one(spark):
+    rows = np.random.default_rng(4).standard_normal((40, 16)).tolist()
+    df = spark.createDataFrame([(k, v, 1) for k, v in enumerate(rows * 2)], "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in group_vectors(df, 1.0).collect()} == {(k, 1, k % 40) for k in range(80)}
+
+
 def test_tokens_round_trip(docs):
     coder = tokens.TextEncoder(tokens.tokenizer_path())
     start, want = 0, {}
