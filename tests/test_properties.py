@@ -47,7 +47,7 @@ def test_lenient_accounts_for_every_item(spark, odd):
         total = plan.ledger[target].count()
         kept = plan.lenient_kept(target).count()
         rejected = plan.lenient_rejects().where(F.col("topic").isin(
-            *(["Reddit"] if target == SOCIAL else ["NYTimes", "TheGuardian"]))).count()
+            *(["Reddit"] if target == SOCIAL else ["NYTimes", "TheGuardian"])) & F.col("pos").isNotNull()).count()
         assert kept + rejected == total
 
 
