@@ -18,7 +18,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.tables import read_corpus, saved
 from mentionflow.llm.tokens import tokenizer_path
 from mentionflow.llm.words import pieces, text_bytes
+from mentionflow.llm.workers import release
 
 #: Token ends that one piece of a merge handles.
 WORK = 1 << 16
@@ -235,12 +235,6 @@ class WordAligner:
         return number[parts.indices.to_numpy()], np.searchsorted(at, rows)
 
 
-@lru_cache(maxsize=1)
-def word_aligner(byte_level_file: str, piece_file: str) -> WordAligner:
-    """The aligner of this Python process, which keeps what earlier tasks have learned."""
-    return WordAligner(byte_level_file, piece_file)
-
-
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The places ``start, start + 1...`` of each run, one run after the other."""
     ends = np.cumsum(counts)
@@ -253,6 +247,24 @@ RESULT_SCHEMA = ("doc_id LONG, n_a LONG, n_b LONG, n_groups LONG, n_links LONG,
                  "groups_sha256 STRING")
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all second ones and so on; small numbers then compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def numbered_by_use(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, most frequent first, and the place of each value among them."""
+    distinct, place, uses = np.unique(values, return_inverse=True, return_counts=True)
+    order = np.argsort(-uses, kind="stable")
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    return distinct[order], rank[place]
+
+
 def block_row(aligner: WordAligner, keys: np.ndarray, column: pa.Array) -> dict[str, object]:
     """Everything known of a block of documents before their pairs are counted in the whole corpus.
 
@@ -276,9 +288,9 @@ def block_row(aligner: WordAligner, keys: np.ndarray, column: pa.Array) -> dict[
     groups = [hashlib.sha256("".join(texts[e - n:e])[:-1].encode()).hexdigest() if n else ""
               for e, n in zip(ends.tolist(), sizes.tolist())]
 
-    stretches, place = np.unique(used, return_inverse=True)
+    stretches, place = numbered_by_use(used)
     pair_counts = per_stretch[stretches]
-    pairs, pair_places = np.unique(aligner.pairs[spread(aligner.pair_starts[stretches], pair_counts)], return_inverse=True)
+    pairs, pair_places = numbered_by_use(aligner.pairs[spread(aligner.pair_starts[stretches], pair_counts)])
     # In how many documents each pair occurs: first each stretch once per document, then each pair.
     once = np.unique(doc * max(len(stretches), 1) + place)
     inside, at = once // max(len(stretches), 1), once % max(len(stretches), 1)
@@ -286,8 +298,8 @@ def block_row(aligner: WordAligner, keys: np.ndarray, column: pa.Array) -> dict[
     held = pair_places[spread((np.cumsum(pair_counts) - pair_counts)[at], n)]
     held = np.unique(np.repeat(inside, n) * max(len(pairs), 1) + held) % max(len(pairs), 1)
     return {"doc_ids": keys.astype("<i8").tobytes(), "counts": counts[:-1].astype("<i8").tobytes(), "groups": groups,
-            "stretch_counts": sizes.astype("<u4").tobytes(), "stretches": place.astype("<u4").tobytes(),
-            "pair_counts": pair_counts.astype("<u4").tobytes(), "pair_places": pair_places.astype("<u4").tobytes(),
+            "stretch_counts": planes(sizes), "stretches": planes(place),
+            "pair_counts": planes(pair_counts), "pair_places": planes(pair_places),
             "pairs": pairs.astype("<i8").tobytes(), "pair_docs": np.bincount(held, minlength=len(pairs)).astype("<i8").tobytes()}
 
 
@@ -311,8 +323,8 @@ def block_results(blocks: pa.Table, rated: pa.Table) -> pa.Table:
         # Sums over the pairs of each stretch, then over the stretches of each document.
         for places, sizes in ((row["pair_places"], row["pair_counts"]), (row["stretches"], row["stretch_counts"])):
             values = values[order] if places is row["pair_places"] else values
-            total = np.append(0, np.cumsum(values[np.frombuffer(places, dtype="<u4")].astype(np.int64)))
-            ends = np.cumsum(np.frombuffer(sizes, dtype="<u4").astype(np.int64))
+            total = np.append(0, np.cumsum(values[from_planes(places)].astype(np.int64)))
+            ends = np.cumsum(from_planes(sizes).astype(np.int64))
             values = np.diff(total[np.append(0, ends)])
         sums.append(values)
     counts = np.frombuffer(row["counts"], dtype="<i8").reshape(-1, 4)
@@ -338,12 +350,16 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, key
     from pyspark import TaskContext
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = word_aligner(byte_level_file, piece_file), TaskContext.get().partitionId() << 32
+        release()
+        aligner, block = WordAligner(byte_level_file, piece_file), TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, text, block_bytes):
                 row = {"block": block} | block_row(aligner, piece.column(key).to_numpy(zero_copy_only=False), piece.column(text))
                 yield pa.RecordBatch.from_pylist([row], schema)
                 block += 1
+        # Most words are new to the next task, so keeping these would save little.
+        del aligner
+        release()
 
     kinds = {"LONG": pa.int64(), "BINARY": pa.binary(), "ARRAY<STRING>": pa.list_(pa.string())}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split(" ") for c in BLOCK_SCHEMA.split(", "))])
