@@ -92,13 +92,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     F.col("best.n").alias("equal_words"), F.col("best.of").alias("item_words")))
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item of eight or more words was found, with all their columns.
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, common_share: float = 0.001, always_rare: int = 5) -> DataFrame:
+    """The documents in which no benchmark item was found, with all their columns.
 
-    Shorter items, such as a one-word answer, stand in many texts by chance.
+    An item of fewer than eight words, such as a one-word answer, may stand in
+    many texts by chance. It counts as leaked only where few documents hold it:
+    at most ``common_share`` of them, or at most ``always_rare``.
     """
-    long = benchmark.where(F.size(plain_words()) >= len(MASKS[0]))
-    return without(docs, find_leaks(docs, long))
+    leaks = saved(find_leaks(docs, benchmark), "leaks")
+    holding = leaks.where(F.col("item_words") < len(MASKS[0])).groupBy("item_id").agg(F.count_distinct("doc_id").alias("n"))
+    limit = F.greatest(docs.select(F.count(F.lit(1)) * common_share).scalar(), F.lit(float(always_rare)))
+    common = holding.where(F.col("n") > limit).select("item_id")
+    short = F.col("item_words") < len(MASKS[0])
+    rare = leaks.where(short).join(common, "item_id", "left_anti").select("doc_id")
+    return without(docs, leaks.where(~short).select("doc_id").unionByName(rare))
 
 
 def find_document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

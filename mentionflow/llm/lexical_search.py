@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm.tables import read_corpus, saved
 from mentionflow.llm.words import PUNCTUATION, pieces, text_bytes, word_hashes, word_starts
+from mentionflow.llm.workers import begin_task
 
 INDEX_SCHEMA = ("documents LONG, terms LONG, doc_ids BINARY, lengths BINARY, distinct BINARY, hashes BINARY, "
                 "occurrences BINARY")
 #: Slots of a document's sketch.
 SLOTS = 2048
+#: Documents of an index block at most; the sketches of one block are in memory together.
+BLOCK_DOCS = 1000
 #: Queries that are searched for in one pass over the index.
 TOGETHER = 1000
 #: Documents that are scored exactly before the bounds are looked at again.
@@ -50,11 +53,17 @@ def term_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             np.diff(np.append(first, len(hashes))))
 
 
-def index_terms(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
+def index_terms(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
     """Store every document's terms, in blocks of documents; returns the stored index."""
+    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batch, text, block_bytes):
+            for at in range(0, piece.num_rows, BLOCK_DOCS):
+                yield piece.slice(at, BLOCK_DOCS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
         for batch in batches:
-            for piece in pieces(batch, text, block_bytes):
+            for piece in blocks(batch):
                 lengths, distinct, hashes, occurrences = term_counts(piece.column(text))
                 keys = piece.column(key).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_pydict({
@@ -140,8 +149,8 @@ def prepare(index: DataFrame, texts: list[str | None], documents: int, corpus_te
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding = np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
-            for data in batch.column("hashes").to_pylist():
-                held = np.frombuffer(data, "<u8")
+            for data in batch.column("hashes"):
+                held = np.frombuffer(data.as_buffer(), "<u8")
                 at = np.minimum(np.searchsorted(vocabulary, held), len(vocabulary) - 1)
                 holding += np.bincount(at[vocabulary[at] == held], minlength=len(vocabulary))
         some = np.flatnonzero(holding)
@@ -188,9 +197,8 @@ def search_set(index: DataFrame, items: list, documents: int, corpus_terms: int,
     def best_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(k) for _ in queries.terms]
         for batch in batches:
-            for row in batch.to_pylist():
-                if len(queries.vocabulary):
-                    search_block(row, queries, best)
+            for at in range(batch.num_rows if len(queries.vocabulary) else 0):
+                search_block(batch.slice(at, 1).to_pylist()[0], queries, best)
         sizes = [len(b.ids) for b in best]
         yield pa.RecordBatch.from_pydict({
             "item": pa.array(np.repeat(np.arange(len(best), dtype=np.int32), sizes)),

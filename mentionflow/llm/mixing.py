@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm.tables import read_corpus, saved
 from mentionflow.llm.words import pieces, text_bytes, word_starts
+from mentionflow.llm.workers import begin_task
 
 RANGES = 4096
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -25,6 +26,7 @@ def with_word_count(docs: DataFrame, text: str = "text", out: str = "size") -> D
     kept = [c for c in docs.columns if c != text]
 
     def count(batches):
+        begin_task()
         for batch in batches:
             for part in pieces(batch, text):
                 data, rows = text_bytes(part.column(text))

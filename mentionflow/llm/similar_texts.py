@@ -23,6 +23,7 @@ from mentionflow.llm.components import components
 from mentionflow.llm.hash_ranges import DEALT_SCHEMA, deal, gathered, range_count
 from mentionflow.llm.tables import read_corpus, saved, sent_if_small, without
 from mentionflow.llm.words import mix, pieces, text_bytes, window_hashes, word_hashes, word_starts
+from mentionflow.llm.workers import begin_task
 
 #: Most documents, and most shingles, that a block of a cluster holds on average.
 BLOCK_DOCS = 512
@@ -102,6 +103,7 @@ def set_sums(docs: DataFrame, length: int, percent: int) -> DataFrame:
     bands = Bands(percent)
 
     def run(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), length)
@@ -121,6 +123,7 @@ def sketch_links(docs: DataFrame, sums: DataFrame, length: int, percent: int) ->
     bands, ranges = Bands(percent), range_count(docs)
 
     def send(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 keys = [bands.keys(s) for s in shingle_sets(piece.column("text"), length)]
@@ -194,6 +197,7 @@ def links_in_clusters(docs: DataFrame, clusters: DataFrame, length: int, percent
     tasks = max(64, math.ceil(sent / BLOCK_SHINGLES))
 
     def sets(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"), length)], pa.binary())

@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm.tables import read_corpus, saved
 from mentionflow.llm.words import pieces, text_bytes
+from mentionflow.llm.workers import keep
 
 BLOCK = 16_384
 HEAD = np.dtype([("low", "<u4"), ("count", "<u2"), ("width", "u1"), ("high_width", "u1"), ("exceptions", "<u2"), ("pad", "<u2")])
@@ -199,12 +199,6 @@ class TextEncoder:
         return ids, np.diff(total[np.searchsorted(at, rows)])
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """The encoder of this Python process, which keeps what earlier tasks have learned."""
-    return TextEncoder(tokenizer_file)
-
-
 def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
                  end_id: int = 0, segment_bytes: int = 4 << 20) -> DataFrame:
     """Encode all texts and store them in ascending key order; returns the stored segments.
@@ -216,7 +210,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     from pyspark import TaskContext
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, segment = keep(TextEncoder, tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch, text, segment_bytes):
                 ids, lengths = encoder.encode(piece.column(text))

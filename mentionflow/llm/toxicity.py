@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm.tables import read_corpus, saved, without
 from mentionflow.llm.words import PUNCTUATION, pieces, text_bytes, word_hashes, word_starts
+from mentionflow.llm.workers import begin_task
 
 #: Labelled texts that the model is fitted on at most, which also bounds its words.
 FIT_ROWS = 20_000
@@ -66,25 +67,26 @@ def all_segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments: first word, last word, sum of weights.
 
     Linear time: only words of positive weight are visited, and each candidate
-    joins the earlier ones that it extends.
+    knows the last one before it that starts from a lower sum, so a search
+    passes over those in between at once.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     good = np.flatnonzero(weights > 0)
     if not len(good):
         return []
     total = np.cumsum(weights, dtype=np.float64)
     for place, right, weight in zip(good.tolist(), total[good].tolist(), weights[good].tolist()):
-        begin, left = place, right - weight
-        while kept:
+        first, left = place, right - weight
+        while True:
             at = len(kept) - 1
             while at >= 0 and kept[at][2] >= left:
-                at -= 1
+                at = kept[at][4]
             if at < 0 or kept[at][3] >= right:
                 break
-            begin, left = kept[at][0], kept[at][2]
+            first, left = kept[at][0], kept[at][2]
             del kept[at:]
-        kept.append((begin, place, left, right))
-    return [(a, b, right - left) for a, b, left, right in kept]
+        kept.append((first, place, left, right, at))
+    return [(a, b, right - left) for a, b, left, right, _ in kept]
 
 
 def best_segments(weights: np.ndarray) -> float:
@@ -101,6 +103,7 @@ def word_weights(labelled: DataFrame, prior: float = 0.05) -> WordWeights:
     """
 
     def count(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, before = plain_hashes(piece.column("text"))
@@ -137,6 +140,7 @@ def best_passages(texts: DataFrame, weights: WordWeights, keep: list[str]) -> Da
     """The columns ``keep``, the number of words, and the sum of the best passages of each text."""
 
     def run(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, before = plain_hashes(piece.column("text"))
@@ -195,6 +199,7 @@ def toxic_passages(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches):
+        begin_task()
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, before = plain_hashes(piece.column("text"))

@@ -21,6 +21,8 @@ _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uin
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes of text that are hashed at a time, or one longer word.
+HASHED_TOGETHER = 1 << 19
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 
@@ -86,9 +88,18 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False,
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     table = np.where(blanks, np.uint64(0), _BYTE[_LOWER] if lower else _BYTE)
-    terms = table[data]
-    terms *= _UP.upto(len(data))
-    return mix(np.add.reduceat(terms, starts) * _DOWN.upto(len(data))[starts])
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    # Some words at a time, so the numbers made for each byte stay few; a word's hash does not depend on its place.
+    at = 0
+    while at < len(starts):
+        begin = starts[at]
+        until = max(int(np.searchsorted(starts, begin + HASHED_TOGETHER)), at + 1)
+        some = table[data[begin:starts[until] if until < len(starts) else len(data)]]
+        some *= _UP.upto(len(some))
+        mine = starts[at:until] - begin
+        hashes[at:until] = np.add.reduceat(some, mine) * _DOWN.upto(int(mine[-1]) + 1)[mine]
+        at = until
+    return mix(hashes)
 
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:

@@ -23,6 +23,12 @@ def release() -> None:
         trim(0)
 
 
+def begin_task() -> None:
+    """Start a task of a step that keeps nothing: what other steps keep in this process goes."""
+    if _kept:
+        release()
+
+
 def keep(make: Callable[..., Kept], *arguments: str) -> Kept:
     """``make(*arguments)``, kept for later tasks of the same step; what another step kept is dropped first."""
     name = (make.__module__, make.__qualname__, *arguments)

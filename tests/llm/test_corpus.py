@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -172,7 +173,8 @@ def test_short_and_unspaced_items_are_found(spark):
     bench = spark.createDataFrame([(7, "Who wrote it?"), (8, chinese), (9, "it"), (10, "")], "item_id LONG, text STRING")
     found = {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in decontamination.find_leaks(docs, bench).collect()}
     assert found == {(1, 7, 1, 3), (1, 9, 3, 1), (2, 8, 1, 15), (4, 9, 0, 1)}
-    assert {r.doc_id for r in decontamination.drop_leaked(docs, bench).collect()} == {1, 3, 4}
+    # "it" stands in half of the texts, so only the rarer items count as leaked.
+    assert {r.doc_id for r in decontamination.drop_leaked(docs, bench, 0.3, always_rare=0).collect()} == {3, 4}
 
 
 def test_licence_places(spark):
@@ -253,6 +255,15 @@ def test_segments_equal_their_definition():
         assert [(a, b) for a, b, _ in toxicity.all_segments(w)] == [(a, b) for a, b, _ in define(w)]
 
 
+def test_segments_of_a_million_words_take_seconds():
+    """Good and bad words in turn leave every good word a segment of its own."""
+    w = np.tile([1.0, -1.5], 500_000)
+    began = time.monotonic()
+    assert len(toxicity.all_segments(w)) == 500_000
+    toxicity.all_segments(np.random.default_rng(4).standard_normal(1_000_000))
+    assert time.monotonic() - began < 30
+
+
 def test_page_text_keeps_the_article():
     page = ('<nav><a href="/">Home</a></nav><article><h1>T &amp; t</h1><p>One <b>two</b><br>three<p>Four\n five</article>'
             '<div class="comments"><p>No.</p></div><script>"</article>"</script>')
