@@ -45,8 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix as token files, in order of doc_id, and where each document lies in them."""
-    return tokens.read_tokens(tokens.write_tokens(docs, tokens.tokenizer_path()))
+    """The mix as token files, in order of doc_id, and where each document lies in them.
+
+    The workers still hold memory of the steps before, so the encoder remembers less than it would alone.
+    """
+    return tokens.read_tokens(tokens.write_tokens(docs, tokens.tokenizer_path(), segment_bytes=1 << 20,
+                                                 keep_pieces=100_000))
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from mentionflow.llm.components import components
 from mentionflow.llm.hash_ranges import DEALT_SCHEMA, deal, gathered, range_count
 from mentionflow.llm.tables import read_corpus, saved, sent_if_small, without
 from mentionflow.llm.words import mix, pieces, text_bytes, window_hashes, word_hashes, word_starts
-from mentionflow.llm.workers import begin_task
+from mentionflow.llm.workers import begin_task, release
 
 #: Most documents, and most shingles, that a block of a cluster holds on average.
 BLOCK_DOCS = 512
@@ -212,6 +212,8 @@ def links_in_clusters(docs: DataFrame, clusters: DataFrame, length: int, percent
         for rows in np.split(order, np.flatnonzero(new) + 1):
             if len(rows) > 1:
                 found += spanning_links(ids[rows], block[rows], [np.frombuffer(hashes[k].as_buffer(), np.uint64) for k in rows], percent)
+        del keys, order, new, ids, block, hashes
+        release()  # the next steps need this memory
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     columns = "doc_id LONG, cluster LONG, blocks INT, block INT"

@@ -114,14 +114,14 @@ class TextEncoder:
     pieces joined. Other tokenizers get whole texts.
     """
 
-    #: Pieces kept before the memory of earlier batches is given up.
-    KEEP = 1_500_000
     #: Pieces that are encoded as one text.
     TOGETHER = 2_000
     #: A space and a character that is surely not a Unicode blank.
     JOINS = re.compile("^ [^\\x00-\\x20\\x80-\\xbf\\u1000-\\u3fff]")
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, keep_pieces: int = 1_500_000):
+        #: Pieces kept before the memory of earlier batches is given up.
+        self.keep_pieces = keep_pieces
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -184,7 +184,7 @@ class TextEncoder:
         offsets = np.append(at, len(data)).astype(np.int64)
         parts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
         texts = parts.dictionary.to_pylist()
-        if len(self.known) > self.KEEP:
+        if len(self.known) > self.keep_pieces:
             self.forget()
         self.learn([t for t in texts if t not in self.known])
         number = np.fromiter(map(self.known.__getitem__, texts), dtype=np.int64, count=len(texts))
@@ -200,17 +200,19 @@ class TextEncoder:
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
-                 end_id: int = 0, segment_bytes: int = 4 << 20) -> DataFrame:
+                 end_id: int = 0, segment_bytes: int = 4 << 20, keep_pieces: int = 1_500_000) -> DataFrame:
     """Encode all texts and store them in ascending key order; returns the stored segments.
 
     A null text is empty; each document ends with ``end_id``. Repeated keys are
     stored one after the other. A segment covers about ``segment_bytes`` of
-    text, or one longer text.
+    text, or one longer text. Each Python worker remembers the ids of up to
+    ``keep_pieces`` stretches of text (about 150 bytes each) and some more; with
+    fewer, it encodes more of them again.
     """
     from pyspark import TaskContext
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = keep(TextEncoder, tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, segment = keep(TextEncoder, tokenizer_file, keep_pieces), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch, text, segment_bytes):
                 ids, lengths = encoder.encode(piece.column(text))

@@ -29,7 +29,7 @@ def begin_task() -> None:
         release()
 
 
-def keep(make: Callable[..., Kept], *arguments: str) -> Kept:
+def keep(make: Callable[..., Kept], *arguments: str | int) -> Kept:
     """``make(*arguments)``, kept for later tasks of the same step; what another step kept is dropped first."""
     name = (make.__module__, make.__qualname__, *arguments)
     if name not in _kept:
