@@ -57,10 +57,13 @@ def crawl_boundary(ts: dt.datetime, step_hours: int = 12) -> dt.datetime:
 def fetch_span(news: DataFrame, social: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """Earliest and latest ``fetch_date`` over both mention tables.
 
-    Both are MIN/MAX aggregates with no filter, which Spark answers from the
-    Parquet footers; only two small rows reach the driver.
+    Tables stored by day are read for their first and last day only; others are
+    scanned for this one column. Two small rows reach the driver.
     """
     def span(df: DataFrame) -> DataFrame:
+        if "fetch_day" in df.columns:
+            days = df.agg(F.min("fetch_day"), F.max("fetch_day")).first()
+            df = df.where(F.col("fetch_day").isin(*days)) if days[0] else df
         return df.agg(F.min("fetch_date").alias("lo"), F.max("fetch_date").alias("hi"))
 
     # Epoch microseconds travel to the driver, so no local time zone is involved.

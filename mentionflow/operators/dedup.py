@@ -23,26 +23,23 @@ def arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def stored_url_hits(items: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct candidate URLs that the stored table already holds.
+def candidate_urls(items: DataFrame) -> DataFrame:
+    return items.select("url").where(F.col("url").isNotNull()).distinct()
+
+
+def stored_url_hits(urls: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the distinct ``urls`` that the stored table already holds.
 
     The stored table is scanned for its ``url`` column only and semi-joined to
-    the batch's distinct URLs, so only matches leave the scan side.
+    the batch's URLs, so only matches leave the scan side.
     """
-    urls = items.select("url").where(F.col("url").isNotNull()).distinct()
     return (stored.select("url").where(F.col("url").isNotNull())
             .join(urls, "url", "left_semi").distinct())
 
 
-def mark_stored(items: DataFrame, stored_by_target: dict[str, DataFrame]) -> DataFrame:
-    """Add ``stored_url``: the item's URL is already in its target table."""
-    hits = None
-    for target, stored in stored_by_target.items():
-        part = stored_url_hits(items.where(F.col("target") == target), stored) \
-            .withColumn("target", F.lit(target))
-        hits = part if hits is None else hits.unionByName(part)
-    hits = hits.withColumn("stored_url", F.lit(True))
-    return (items.join(hits, ["target", "url"], "left")
+def mark_stored(items: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add ``stored_url``: the item's URL is among ``hits``, the stored ones of its target table."""
+    return (items.join(hits.withColumn("stored_url", F.lit(True)), "url", "left")
             .withColumn("stored_url", F.coalesce(F.col("stored_url"), F.lit(False))))
 
 

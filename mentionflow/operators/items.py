@@ -1,17 +1,19 @@
 """Search pages to items, and items to table rows.
 
-Routing is by exact topic name. Each source's page keeps its items under a
-fixed path; every element of that array is one item, whatever it holds. Items
-are read from a ``VARIANT``, which tells a missing key (SQL NULL) from a JSON
+Routing is by exact topic name. A page layout keeps its items under a fixed
+path; every element of that array is one item, whatever it holds. Items are
+read from a ``VARIANT``, which tells a missing key (SQL NULL) from a JSON
 ``null`` (a variant null), as the source handlers do.
 
-Adding a source means adding its page path, its target table and a mapping
-function to ``SOURCES``.
+A source is a topic with the layouts that its pages may have. ``SOURCES`` lists
+the built-in ones; to add one, pass ``SOURCES | {topic: (layout, ...)}`` as the
+``mappings`` of an ingest.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -119,43 +121,65 @@ def reddit_row(it: Column, url_prefix: str = DEFAULT_POST_URL_PREFIX) -> dict[st
 
 
 @dataclass(frozen=True)
-class Source:
+class PageLayout:
+    """One kind of search page: where its items are, and how an item becomes a row of which table."""
+
+    name: str
     page_path: str
     target: str
     mapper: Callable[..., dict[str, Column]]
+    #: The mapper also takes the prefix of stored links.
+    linked: bool = False
+
+
+ARTICLE_DOCS = PageLayout("docs", "$.response.docs", NEWS, nyt_row)
+ARTICLE_RESULTS = PageLayout("results", "$.response.results", NEWS, guardian_row)
+POST_LISTING = PageLayout("children", "$.data.children", SOCIAL, reddit_row, linked=True)
+
+#: The layouts of each topic's pages. A page has the first one whose path holds an array in it.
+Mappings = dict[str, tuple[PageLayout, ...]]
 
+SOURCES: Mappings = {"NYTimes": (ARTICLE_DOCS,), "TheGuardian": (ARTICLE_RESULTS,), "Reddit": (POST_LISTING,)}
+
+
+def layouts_of(mappings: Mappings, target: str | None = None) -> list[PageLayout]:
+    """Every layout that some topic uses, once, optionally only those that fill ``target``."""
+    found = {layout.name: layout for layouts in mappings.values() for layout in layouts}
+    if any(found[layout.name] != layout for layouts in mappings.values() for layout in layouts):
+        raise ValueError("page layouts that differ need different names")
+    return [layout for layout in found.values() if target in (None, layout.target)]
 
-SOURCES: dict[str, Source] = {
-    "NYTimes": Source("$.response.docs", NEWS, nyt_row),
-    "TheGuardian": Source("$.response.results", NEWS, guardian_row),
-    "Reddit": Source("$.data.children", SOCIAL, reddit_row),
-}
 
 NEWS_FIELDS = ["article_id", "url", "headline", "content", "author", "published_text", "scored_text"]
 SOCIAL_FIELDS = ["post_id", "subreddit", "url", "title", "content", "score", "comment_count",
                  "author", "created_at", "is_post", "scored_text"]
 
 
-def explode_pages(decoded: DataFrame) -> DataFrame:
-    """One row per page item of routed records, with the item as a ``VARIANT``.
+def explode_pages(decoded: DataFrame, mappings: Mappings = SOURCES) -> DataFrame:
+    """One row per page item of routed records, with its page's layout and the item as a ``VARIANT``.
 
     Only objects of a known topic are read. A missing page path, a value that
     is not an array, or an empty array yields no rows. Neither does an object
     that a ``VARIANT`` cannot hold.
     """
     doc = F.try_parse_json(F.col("text"))
-    page = None
-    for topic, source in SOURCES.items():
-        arr = F.try_variant_get(doc, source.page_path, "array<variant>")
-        page = F.when(F.col("topic") == topic, arr) if page is None else page.when(F.col("topic") == topic, arr)
+
+    def page(layout: PageLayout) -> Column:
+        found = F.try_variant_get(doc, layout.page_path, "array<variant>")
+        return F.when(found.isNotNull(), F.struct(F.lit(layout.name).alias("layout"), found.alias("items")))
+
+    pages = F.lit(None)
+    for topic, layouts in mappings.items():
+        pages = F.when(F.col("topic") == topic, F.coalesce(*map(page, layouts))).otherwise(pages)
     currency = F.try_variant_get(doc, "$.currency", "variant")
     crypto_id = F.when(F.schema_of_variant(currency) == "BIGINT",
                        F.try_variant_get(doc, "$.currency", "int"))
-    routed = decoded.where(F.col("is_object") & F.col("topic").isin(*SOURCES))
-    return routed.select("topic", "partition", "offset", "timestamp",
-                         currency.isNotNull().alias("has_currency"),
-                         crypto_id.alias("crypto_id"),
-                         F.posexplode(page).alias("pos", "item"))
+    routed = decoded.where(F.col("is_object") & F.col("topic").isin(*mappings))
+    return (routed.select("topic", "partition", "offset", "timestamp",
+                          currency.isNotNull().alias("has_currency"),
+                          crypto_id.alias("crypto_id"), pages.alias("page"))
+            .select("topic", "partition", "offset", "timestamp", "has_currency", "crypto_id", "page.layout",
+                    F.posexplode("page.items").alias("pos", "item")))
 
 
 def explode_items(decoded: DataFrame) -> DataFrame:
@@ -164,30 +188,28 @@ def explode_items(decoded: DataFrame) -> DataFrame:
                                          "has_currency", "crypto_id")
 
 
-def map_items(pages: DataFrame, target: str, url_prefix: str = DEFAULT_POST_URL_PREFIX) -> DataFrame:
-    """Map the exploded items of every source feeding ``target`` to its row layout.
+def map_items(pages: DataFrame, target: str, url_prefix: str = DEFAULT_POST_URL_PREFIX,
+              mappings: Mappings = SOURCES) -> DataFrame:
+    """Map the exploded items of every page layout that fills ``target`` to its row layout.
 
-    Every item is kept, with ``bad_item`` set when its source handler could not
-    map it; callers filter or quarantine on that flag and on ``has_currency``.
+    Every item is kept, with ``bad_item`` set when its mapping could not read
+    it; callers filter or quarantine on that flag and on ``has_currency``.
     """
     fields = NEWS_FIELDS if target == NEWS else SOCIAL_FIELDS
-    out = None
-    for topic, source in SOURCES.items():
-        if source.target != target:
-            continue
+    parts = []
+    for layout in layouts_of(mappings, target):
         item = F.col("item")
-        cols = source.mapper(item, url_prefix) if source.mapper is reddit_row else source.mapper(item)
-        part = pages.where(F.col("topic") == topic).select(
+        cols = layout.mapper(item, url_prefix) if layout.linked else layout.mapper(item)
+        parts.append(pages.where(F.col("layout") == layout.name).select(
             "topic", "partition", "offset", "timestamp", "pos", "has_currency", "crypto_id",
             F.coalesce(cols["bad_item"], F.lit(True)).alias("bad_item"),
-            *[cols[f].alias(f) for f in fields])
-        out = part if out is None else out.unionByName(part)
-    return out
+            *[cols[f].alias(f) for f in fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def normalized(pages: DataFrame, topic: str, url_prefix: str = DEFAULT_POST_URL_PREFIX) -> DataFrame:
-    """Rows a source handler maps for ``topic``; items it cannot map are dropped."""
-    target = SOURCES[topic].target
+    """Rows that the built-in source ``topic`` gives; items it cannot map are dropped."""
+    target = SOURCES[topic][0].target
     fields = NEWS_FIELDS if target == NEWS else SOCIAL_FIELDS
     return (map_items(pages.where(F.col("topic") == topic), target, url_prefix)
             .where(F.col("has_currency") & ~F.col("bad_item"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.timecol import as_of_value, minus_hours, ts_lit
-from mentionflow.sources.tables import MentionTables
+from mentionflow.sources.tables import MentionTables, fetched
 
 DAY = 24
 
@@ -89,8 +89,8 @@ def totals(tables: MentionTables, as_of=None) -> DataFrame:
     Each side is counted where it is scanned; only two partial counts meet.
     """
     since = minus_hours(as_of, DAY)
-    news = tables.news.filter(F.col("fetch_date") >= since).agg(F.count(F.lit(1)).alias("n"))
-    social = tables.social.filter(F.col("fetch_date") >= since).agg(F.count(F.lit(1)).alias("n"))
+    news = fetched(tables.news, since).agg(F.count(F.lit(1)).alias("n"))
+    social = fetched(tables.social, since).agg(F.count(F.lit(1)).alias("n"))
     both = (news.select(F.col("n").alias("news_count"), F.lit(0).cast("bigint").alias("social_count"))
             .unionByName(social.select(F.lit(0).cast("bigint").alias("news_count"),
                                        F.col("n").alias("social_count"))))
@@ -108,8 +108,7 @@ def top_post(tables: MentionTables) -> DataFrame:
 
 def top_movers(tables: MentionTables, as_of=None, k: int = 3) -> DataFrame:
     """Assets whose summed post score changed most from the previous day to the last one."""
-    since = F.col("fetch_date") >= minus_hours(as_of, 2 * DAY)
-    stats = social_stats(tables.social.filter(since), as_of)
+    stats = social_stats(fetched(tables.social, minus_hours(as_of, 2 * DAY)), as_of)
     return (asset_columns(tables.assets)
             .join(stats, "crypto_id", "left")
             .select("crypto_id", "crypto_name", "symbol",
@@ -155,7 +154,7 @@ def daily_social_series_all(tables: MentionTables, as_of=None) -> DataFrame:
 
 def top_news_counts(tables: MentionTables, as_of=None, k: int = 3) -> DataFrame:
     """Assets with the most articles fetched in the last 7 days; only assets with one compete."""
-    counts = (tables.news.filter(F.col("fetch_date") >= minus_hours(as_of, 7 * DAY))
+    counts = (fetched(tables.news, minus_hours(as_of, 7 * DAY))
               .filter(F.col("crypto_id").isNotNull())
               .groupBy("crypto_id").agg(F.count(F.lit(1)).alias("news_count")))
     return (asset_columns(tables.assets)
@@ -223,8 +222,8 @@ def summary_replay(tables: MentionTables, as_of, fan_out: bool = True) -> DataFr
     """``asset_summary`` as it looked at a past ``as_of``: later fetches are ignored."""
     cutoff = ts_lit(as_of)
     past = MentionTables(assets=tables.assets,
-                         news=tables.news.filter(F.col("fetch_date") <= cutoff),
-                         social=tables.social.filter(F.col("fetch_date") <= cutoff))
+                         news=fetched(tables.news, until=cutoff),
+                         social=fetched(tables.social, until=cutoff))
     return asset_summary(past, as_of, fan_out=fan_out)
 
 
@@ -250,7 +249,7 @@ def daily_sentiment(tables: MentionTables, as_of=None, days: int = 7) -> DataFra
 
     def per_day(df: DataFrame, channel: str) -> DataFrame:
         score = F.col("sentiment_score")
-        return (df.filter(F.col("crypto_id").isNotNull() & F.col("fetch_date").between(lo, hi))
+        return (fetched(df, lo, hi).filter(F.col("crypto_id").isNotNull())
                 .groupBy("crypto_id", F.to_date("fetch_date").alias("day"))
                 .agg(F.count(F.lit(1)).alias(f"{channel}_count"),
                      F.sum(score).alias("_sum"), F.count(score).alias("_cnt"))

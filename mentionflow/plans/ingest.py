@@ -17,7 +17,8 @@ decode runs once per record and a lost executor recomputes little.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,8 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators import checks, dedup, items, records, sentiment
 from mentionflow.operators.items import NEWS, SOCIAL
-from mentionflow.schemas import NEWS_COLUMNS, SOCIAL_COLUMNS
 from mentionflow.sources.tables import read_table
 
-KNOWN_TOPICS = list(items.SOURCES)
-
 
 @dataclass
 class IngestInputs:
@@ -40,6 +38,10 @@ class IngestInputs:
     stored_social: DataFrame
     lexicon: DataFrame | None = None
     url_prefix: str = items.DEFAULT_POST_URL_PREFIX
+    #: How each topic's pages become rows; records of other topics are rejected.
+    mappings: items.Mappings = field(default_factory=lambda: dict(items.SOURCES))
+    #: Finds which distinct URLs a table holds, from an index; without it the table's URLs are scanned.
+    stored_urls: Callable[[str, DataFrame], DataFrame] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str, url_prefix: str | None = None) -> "IngestInputs":
@@ -94,11 +96,11 @@ class IngestPlan:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return items.explode_pages(self.decoded)
+        return items.explode_pages(self.decoded, self.inputs.mappings)
 
     def checked(self, target: str) -> DataFrame:
         """Every page item for ``target`` with the outcome of its row and asset checks; reads no stored mention."""
-        mapped = items.map_items(self.pages, target, self.inputs.url_prefix)
+        mapped = items.map_items(self.pages, target, self.inputs.url_prefix, self.inputs.mappings)
         validated = checks.validate_news(mapped) if target == NEWS else checks.validate_social(mapped)
         return checks.known_assets(validated, self.inputs.assets).withColumn("target", F.lit(target))
 
@@ -108,7 +110,11 @@ class IngestPlan:
         stored = {NEWS: self.inputs.stored_news, SOCIAL: self.inputs.stored_social}
         out = {}
         for target in self.targets:
-            marked = dedup.mark_stored(self.checked(target), {target: stored[target]})
+            checked = self.checked(target)
+            urls = dedup.candidate_urls(checked)
+            hits = (self.inputs.stored_urls(target, urls) if self.inputs.stored_urls
+                    else dedup.stored_url_hits(urls, stored[target]))
+            marked = dedup.mark_stored(checked, hits)
             out[target] = (marked.withColumn("static_reason", _static_reason())
                            .withColumn("static_fail", F.col("static_reason").isNotNull())
                            .checkpoint())
@@ -145,7 +151,7 @@ class IngestPlan:
     def record_rejects(self) -> DataFrame:
         """Records that give no items at all: undecodable, of an unknown topic, or too deep or large to read."""
         reason = (F.when(F.col("status") != "ok", F.col("status"))
-                  .when(~F.col("topic").isin(*KNOWN_TOPICS), F.lit("unknown_topic"))
+                  .when(~F.col("topic").isin(*self.inputs.mappings), F.lit("unknown_topic"))
                   .when(F.col("is_object") & F.try_parse_json("text").isNull(), F.lit("unreadable_json")))
         return (self.decoded.select("topic", "partition", "offset", F.lit(None).cast("int").alias("pos"),
                                     reason.alias("reason"))
@@ -173,7 +179,7 @@ class IngestPlan:
 
     def rows(self, target: str, page_cut: bool = True, first_id: Column | None = None,
              created_at: Column | None = None) -> DataFrame:
-        """The rows this run appends to ``target``, with scores and new ids."""
+        """The rows this run appends to ``target``, with scores and new ids, and the item that each comes from."""
         kept = self.kept(target, page_cut)
         if self.inputs.lexicon is not None:
             scored = sentiment.score_texts(kept, items.ITEM_KEY, "scored_text", self.inputs.lexicon)
@@ -186,11 +192,11 @@ class IngestPlan:
             return ids.select(
                 "id", "crypto_id", "fetch_date", "article_id", "url", "headline", "content",
                 "sentiment_score", "author", F.lit(None).cast("int").alias("read_count"),
-                "published_date", created.alias("created_at")).select(*NEWS_COLUMNS)
+                "published_date", created.alias("created_at"), *items.ITEM_KEY)
         return ids.select(
             "id", "crypto_id", "fetch_date", "post_id", "subreddit", "url", "title", "content",
             "score", "comment_count", "sentiment_score", F.lit(True).alias("is_post"), "author",
-            "created_at").select(*SOCIAL_COLUMNS)
+            "created_at", *items.ITEM_KEY)
 
 
 def next_id(stored: DataFrame) -> Column:

@@ -126,14 +126,15 @@ def assign_ids_and_defaults_report(spark: SparkSession, tables_dir: str) -> Data
     return out
 
 
-def ingested(spark: SparkSession, tables_dir: str, *targets: str, page_cut: bool = True) -> StreamIngest:
+def ingested(spark: SparkSession, tables_dir: str, *targets: str, page_cut: bool = True,
+             mappings: items.Mappings = items.SOURCES) -> StreamIngest:
     """Run the batch ingest of the folder's records into a new store, for ``targets`` or for all tables.
 
     The job appends the rows, quarantines what it rejects, and last lists the
     records it has read; run again over the same store, it adds nothing.
     """
     ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "ingest"))
-    ingest.page_cut, ingest.targets = page_cut, targets or ingest.targets
+    ingest.page_cut, ingest.targets, ingest.mappings = page_cut, targets or ingest.targets, mappings
     ingest.run_batch(read_table(spark, tables_dir, "messages"))
     return ingest
 
@@ -158,6 +159,17 @@ def ingest_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested(spark, tables_dir).store.read(REJECTS).drop(BATCH)
 
 
+def ingest_added_source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest with the blog search as a further source; one row per stored item, of any source.
+
+    Its pages come in the layout of any other source, so each page's items are
+    mapped by what the page holds and go to that layout's table.
+    """
+    blogs = {"Blogroll": (items.ARTICLE_DOCS, items.ARTICLE_RESULTS, items.POST_LISTING)}
+    store = ingested(spark, tables_dir, mappings=items.SOURCES | blogs).store
+    return store.stored_items().select(*ITEM_KEY, "target", "item_id", "crypto_id", "url")
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejects per topic and reason, with the number of distinct records among them."""
     return (rejects.groupBy("topic", "reason")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions.timecol import (DAY_MICROS, HOUR_MICROS, as_of_value, minus_hours,
                                            ts_lit)
 from mentionflow.plans.dashboard import percent_change
-from mentionflow.sources.tables import MentionTables
+from mentionflow.sources.tables import MentionTables, fetched
 
 METRIC_COLUMNS = ["crypto_id", "news_count", "social_count", "avg_news_sentiment",
                   "avg_social_sentiment", "total_comments", "total_score"]
@@ -64,9 +64,9 @@ def window_metrics(tables: MentionTables, as_of=None, window_hours: float = 24,
     """One row per asset with its counts, mean sentiments and sums in the window."""
     as_of = as_of_value(as_of)
     lo, hi = minus_hours(as_of, window_hours), ts_lit(as_of)
-    in_window = F.col("fetch_date").between(lo, hi) & F.col("crypto_id").isNotNull()
-    news = _news_window_agg(tables.news.filter(in_window), ["crypto_id"])
-    social = _social_window_agg(tables.social.filter(in_window), ["crypto_id"])
+    attributed = F.col("crypto_id").isNotNull()
+    news = _news_window_agg(fetched(tables.news, lo, hi).filter(attributed), ["crypto_id"])
+    social = _social_window_agg(fetched(tables.social, lo, hi).filter(attributed), ["crypto_id"])
     return (tables.assets.select("crypto_id")
             .join(news, "crypto_id", "left")
             .join(social, "crypto_id", "left")
@@ -133,8 +133,7 @@ def metrics_backfill(tables: MentionTables, start, end, step_hours: float = 12,
                        F.floor((rel + F.lit(width)) / F.lit(step)).cast("bigint"))
         lo_bound = start - dt.timedelta(microseconds=width)
         hi_bound = start + dt.timedelta(microseconds=last_k * step)
-        return (df.filter(F.col("crypto_id").isNotNull()
-                          & F.col("fetch_date").between(ts_lit(lo_bound), ts_lit(hi_bound)))
+        return (fetched(df, ts_lit(lo_bound), ts_lit(hi_bound)).filter(F.col("crypto_id").isNotNull())
                 .where(k_lo <= k_hi)  # with a step above the window, some mentions are in none
                 .withColumn("k", F.explode(F.sequence(k_lo, k_hi))))
 
@@ -169,9 +168,8 @@ def movers_history(tables: MentionTables, start_day, end_day) -> DataFrame:
     window_lo = dt.datetime.combine(first, dt.time()) - dt.timedelta(days=2)
     window_hi = dt.datetime.combine(last, dt.time())
     score = F.col("score").cast("bigint")
-    sums = (tables.social
-            .filter(F.col("crypto_id").isNotNull()
-                    & F.col("fetch_date").between(ts_lit(window_lo), ts_lit(window_hi)))
+    sums = (fetched(tables.social, ts_lit(window_lo), ts_lit(window_hi))
+            .filter(F.col("crypto_id").isNotNull())
             .select("crypto_id", score.alias("score"), F.inline(parts))
             .filter(F.col("d").between(d_lo, d_hi))
             .groupBy("crypto_id", "d")

@@ -23,6 +23,9 @@ METRICS_DDL = (
 
 REJECTS_DDL = "topic STRING, partition INT, offset BIGINT, pos INT, reason STRING"
 
+# The page item that a stored row comes from; kept in the files beside the table's own columns.
+ITEM_DDL = "topic STRING, partition INT, offset BIGINT, pos INT"
+
 # Broker record layout, the same as Spark's Kafka source, so files can stand in for a broker.
 RECORD_DDL = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 

@@ -1,11 +1,15 @@
 """Stored tables that jobs write to: a folder of Parquet datasets.
 
 The asset table is written whole. The news, social, metrics and quarantine
-tables are appended to, one ``batch`` partition per write. A write replaces
-only its own partition (dynamic partition overwrite), so a job that is retried
-after a lost executor or a crash replaces its earlier output instead of adding
-to it, and a reader can leave out the batch being written (partition pruning
-turns ``batch < n`` into a folder listing filter).
+tables are appended to, one ``batch`` folder per write. A write replaces only
+its own folder, so a job that is retried after a lost executor or a crash
+replaces its earlier output instead of adding to it, and a reader can leave out
+the batch being written.
+
+Mentions lie in a folder per UTC day of ``fetch_date`` inside their batch, and
+their files also say which page item each row comes from. The index of stored
+URLs has a folder per range of URL hashes, so a batch that asks for a few URLs
+reads a few folders instead of the column of every stored row.
 
 ``StoredTables`` combines a folder of tables given read-only (such as an export
 of an existing database) with such a store: readers see the union.
@@ -20,9 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mentionflow import schemas
-from mentionflow.sources.tables import MentionTables, folder_exists, read_table
+from mentionflow.sources.tables import FETCH_DAY, MentionTables, folder_exists, read_table
+
+#: How Spark names the folder of rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 BATCH = "batch"
+#: Number of the batch that holds the URLs of the read-only tables in the URL index.
+BASE_BATCH = -(1 << 62)
 
 ASSETS = "cryptocurrencies"
 NEWS = "news_mentions"
@@ -30,16 +39,31 @@ SOCIAL = "social_mentions"
 METRICS = "crypto_metrics"
 REJECTS = "ingest_rejects"
 RECORDS = "ingested_records"
+URLS = "url_index"
+
+#: Folders of URL hashes in the URL index.
+URL_BUCKETS = 256
 
-# Column layout of each appendable table, without the batch column.
+# Column layout of each appendable table, without its partition columns.
 APPEND_TABLES = {
     NEWS: schemas.NEWS_DDL,
     SOCIAL: schemas.SOCIAL_DDL,
     METRICS: schemas.METRICS_DDL,
     REJECTS: schemas.REJECTS_DDL,
     RECORDS: "topic STRING, partition INT, offset BIGINT",
+    URLS: "target STRING, url STRING",
 }
 
+# Partition columns inside a batch, and how each follows from the row.
+INNER_PARTITIONS = {
+    NEWS: (f"{FETCH_DAY} DATE", "to_date(fetch_date)"),
+    SOCIAL: (f"{FETCH_DAY} DATE", "to_date(fetch_date)"),
+    URLS: ("bucket INT", f"CAST(pmod(xxhash64(url), {URL_BUCKETS}) AS INT)"),
+}
+
+# Further columns in the files, which only some readers ask for.
+EXTRA_COLUMNS = {NEWS: schemas.ITEM_DDL, SOCIAL: schemas.ITEM_DDL}
+
 
 def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
@@ -63,33 +87,69 @@ class TableStore:
         if not self.exists(name):
             self.empty(name)
 
-    def empty(self, name: str) -> None:
-        """Leave the table with its columns and no rows (Spark's overwrite of the folder)."""
-        ddl = f"{APPEND_TABLES[name]}, {BATCH} BIGINT"
-        (self.spark.createDataFrame([], _schema(ddl)).write.mode("overwrite")
-         .partitionBy(BATCH).parquet(self.path(name)))
+    def _ddl(self, name: str, extra: bool = False) -> str:
+        parts = [APPEND_TABLES[name], EXTRA_COLUMNS.get(name) if extra else None, f"{BATCH} BIGINT",
+                 INNER_PARTITIONS[name][0] if name in INNER_PARTITIONS else None]
+        return ", ".join(p for p in parts if p)
 
-    def read(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """The table's rows, optionally only those that batch ``before_batch`` may see.
+    def empty(self, name: str) -> None:
+        """Leave the table with its columns and no rows (Spark's overwrite of the folder).
 
-        A stream's batches count up from 0 and see the batches before them.
-        Batch jobs count down from -1, so the two never write the same
-        partition; a job sees everything but its own earlier attempt.
+        One file without rows keeps the columns, so that any reader finds them.
+        """
+        ddl = ", ".join(p for p in (APPEND_TABLES[name], EXTRA_COLUMNS.get(name)) if p)
+        inner = f"/{INNER_PARTITIONS[name][0].split(' ')[0]}={NO_VALUE}" if name in INNER_PARTITIONS else ""
+        none = self.spark.createDataFrame([], _schema(ddl))
+        none.withColumn(BATCH, F.lit(0)).write.mode("overwrite").partitionBy(BATCH).parquet(self.path(name))
+        none.write.parquet(f"{self.path(name)}/{BATCH}={NO_VALUE}{inner}")
+
+    def read(self, name: str, but_batch: int | None = None, with_items: bool = False) -> DataFrame:
+        """The table's rows, optionally without those of one batch, which is being written.
+
+        A stream's batches count up from 0, batch jobs down from -1. One writer
+        runs at a time, so all other batches are complete. ``with_items`` adds
+        the page item that each mention comes from.
         """
-        ddl = f"{APPEND_TABLES[name]}, {BATCH} BIGINT"
+        schema = _schema(self._ddl(name, with_items))
         if not self.exists(name):
-            return self.spark.createDataFrame([], _schema(ddl))
-        df = self.spark.read.schema(_schema(ddl)).parquet(self.path(name))
-        if before_batch is None:
-            return df
-        return df.where(F.col(BATCH) < before_batch if before_batch >= 0 else F.col(BATCH) != before_batch)
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path(name))
+        return df if but_batch is None else df.where(F.col(BATCH) != but_batch)
 
     def write_batch(self, name: str, rows: DataFrame, batch: int) -> None:
-        """Write ``rows`` as partition ``batch``, replacing any earlier write of it."""
+        """Write ``rows`` as ``batch``, replacing any earlier write of it."""
         cols = schemas.column_names(APPEND_TABLES[name])
-        (rows.select(*cols, F.lit(batch).cast("bigint").alias(BATCH))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path(name)))
+        cols += [c for c in schemas.column_names(EXTRA_COLUMNS.get(name, "")) if c in rows.columns]
+        rows = rows.select(*cols)
+        path = f"{self.path(name)}/{BATCH}={batch}"
+        if name not in INNER_PARTITIONS:
+            rows.write.mode("overwrite").parquet(path)
+            return
+        column, value = INNER_PARTITIONS[name]
+        column = column.split(" ")[0]
+        rows.withColumn(column, F.expr(value)).write.mode("overwrite").partitionBy(column).parquet(path)
+
+    def index_urls(self, urls: DataFrame, batch: int) -> None:
+        """Add ``(target, url)`` rows to the URL index as ``batch``."""
+        found = urls.where(F.col("url").isNotNull())
+        self.write_batch(URLS, found.repartition(F.expr(INNER_PARTITIONS[URLS][1])), batch)
+
+    def stored_urls(self, target: str, urls: DataFrame, but_batch: int | None = None) -> DataFrame:
+        """Those of the distinct ``urls`` that the index has for ``target``.
+
+        Only the folders that these URLs fall into are read. Their numbers, at
+        most ``URL_BUCKETS``, pass through the driver.
+        """
+        touched = [r[0] for r in urls.select(F.expr(INNER_PARTITIONS[URLS][1])).distinct().collect()]
+        known = self.read(URLS, but_batch).where(F.col("bucket").isin(touched) & (F.col("target") == target))
+        return known.select("url").join(urls, "url", "left_semi").distinct()
+
+    def stored_items(self) -> DataFrame:
+        """The page item that each appended mention comes from, with its batch, table, id, asset and URL."""
+        parts = [self.read(name, with_items=True).select(
+            BATCH, F.lit(name).alias("target"), "topic", "partition", "offset", "pos",
+            F.col(item_id).alias("item_id"), "crypto_id", "url") for name, item_id in ((NEWS, "article_id"), (SOCIAL, "post_id"))]
+        return parts[0].unionByName(parts[1])
 
     def next_batch(self, name: str) -> int:
         """One past the largest stream batch written to the table (0 when there is none)."""
@@ -112,17 +172,20 @@ class StoredTables:
     base: MentionTables
     store: TableStore
 
-    def news(self, before_batch: int | None = None) -> DataFrame:
-        appended = self.store.read(NEWS, before_batch).drop(BATCH)
-        return self.base.news.select(*appended.columns).unionByName(appended)
+    def _with_appended(self, base: DataFrame, name: str, but_batch: int | None) -> DataFrame:
+        appended = self.store.read(name, but_batch).drop(BATCH)
+        if FETCH_DAY not in base.columns:
+            base = base.withColumn(FETCH_DAY, F.to_date("fetch_date"))
+        return base.select(*appended.columns).unionByName(appended)
+
+    def news(self, but_batch: int | None = None) -> DataFrame:
+        return self._with_appended(self.base.news, NEWS, but_batch)
 
-    def social(self, before_batch: int | None = None) -> DataFrame:
-        appended = self.store.read(SOCIAL, before_batch).drop(BATCH)
-        return self.base.social.select(*appended.columns).unionByName(appended)
+    def social(self, but_batch: int | None = None) -> DataFrame:
+        return self._with_appended(self.base.social, SOCIAL, but_batch)
 
-    def mention_tables(self, before_batch: int | None = None) -> MentionTables:
-        return MentionTables(assets=self.base.assets, news=self.news(before_batch),
-                             social=self.social(before_batch))
+    def mention_tables(self, but_batch: int | None = None) -> MentionTables:
+        return MentionTables(assets=self.base.assets, news=self.news(but_batch), social=self.social(but_batch))
 
 
 def setup_tables(store: TableStore, seed: DataFrame, reseed: bool = True) -> DataFrame:

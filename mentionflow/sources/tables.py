@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mentionflow import schemas
 
 
+#: Partition column of mention tables that are stored by the UTC day of ``fetch_date``.
+FETCH_DAY = "fetch_day"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -54,6 +59,19 @@ class MentionTables:
         )
 
 
+def fetched(mentions: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
+    """The mentions fetched from ``since`` to ``until``, both included.
+
+    Of a table stored by day, only the folders of these days are read.
+    """
+    for bound, holds in ((since, Column.__ge__), (until, Column.__le__)):
+        if bound is not None:
+            mentions = mentions.where(holds(F.col("fetch_date"), bound))
+            if FETCH_DAY in mentions.columns:
+                mentions = mentions.where(holds(F.col(FETCH_DAY), F.to_date(bound)))
+    return mentions
+
+
 def read_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broker records stored as a Parquet table with the Kafka record layout."""
     return read_typed(spark, base_dir, "messages", schemas.RECORD_DDL)

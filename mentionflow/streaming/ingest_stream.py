@@ -5,9 +5,10 @@ layout) and only subscribed topics are kept, with a stream-static semi join to
 the source list. Each micro-batch then runs the batch ingest plan against the
 stored tables as they stand after all earlier batches:
 
-* the stored tables are the base tables plus the store's partitions of earlier
-  batches, so a URL stored by an earlier batch counts as stored and new ids
-  continue after every id written so far;
+* the stored tables are the base tables plus the store's other batches, so a URL
+  stored by an earlier batch counts as stored and new ids continue after every
+  id written so far; stored URLs are looked up in an index that each batch
+  extends, so a batch reads only the parts that its own URLs fall into;
 * a record already ingested by an earlier batch (a redelivery) is skipped, by
   an anti join with the ledger of ingested record keys; no streaming state is
   kept, so nothing grows in executor memory and no URL is ever forgotten;
@@ -26,7 +27,9 @@ Back-pressure is set on the source (``maxFilesPerTrigger`` or
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow import schemas
 from mentionflow.operators import records
-from mentionflow.operators.items import NEWS, SOCIAL, SOURCES
+from mentionflow.operators.items import NEWS, SOCIAL, SOURCES, Mappings
 from mentionflow.plans import rollup
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, next_id
 from mentionflow.sources import store as st
@@ -72,6 +75,17 @@ def _listable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for the query's end, and raise what stopped it if something did."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+#: What a partition's second, third... batch adds to the number of its first one.
+LATER_RUN = 1 << 20
+
+
 @dataclass
 class StreamIngest:
     """One continuous ingest from a record stream into a store."""
@@ -88,32 +102,47 @@ class StreamIngest:
     #: Tables to fill. With only one of them, the records of the other's topics are left for another
     #: job, and no snapshot is taken.
     targets: tuple[str, ...] = (NEWS, SOCIAL)
-
-    def tables(self, before_batch: int | None = None) -> MentionTables:
-        return st.StoredTables(self.base, self.store).mention_tables(before_batch)
+    #: How each topic's pages become rows; add an entry to ingest a further source.
+    mappings: Mappings = field(default_factory=lambda: dict(SOURCES))
+    #: Batches with records, new or not, that this object has run.
+    batches_run: int = 0
+
+    def tables(self, but_batch: int | None = None) -> MentionTables:
+        return st.StoredTables(self.base, self.store).mention_tables(but_batch)
+
+    def index_stored_urls(self) -> None:
+        """Build the URL index from all stored rows, once per store."""
+        if self.store.exists(st.URLS):
+            return
+        tables = {NEWS: self.tables().news, SOCIAL: self.tables().social}
+        urls = [df.select(F.lit(name).alias("target"), "url") for name, df in tables.items()]
+        self.store.index_urls(reduce(DataFrame.unionByName, urls), st.BASE_BATCH)
 
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's records, each once, minus those an earlier batch ingested."""
-        seen = self.store.read(st.RECORDS, before_batch=batch_id).drop(st.BATCH)
+        seen = self.store.read(st.RECORDS, but_batch=batch_id).drop(st.BATCH)
         return records.distinct_records(batch).join(seen, records.RECORD_KEY, "left_anti")
 
     def plan(self, recs: DataFrame, batch_id: int) -> IngestPlan:
-        stored = self.tables(before_batch=batch_id)
+        stored = self.tables(but_batch=batch_id)
+        indexed = partial(self.store.stored_urls, but_batch=batch_id) if self.store.exists(st.URLS) else None
         inputs = IngestInputs(records=recs, sources=self.sources, assets=self.base.assets,
                               stored_news=stored.news, stored_social=stored.social,
-                              lexicon=self.lexicon, url_prefix=self.url_prefix)
+                              lexicon=self.lexicon, url_prefix=self.url_prefix, mappings=self.mappings,
+                              stored_urls=indexed)
         return IngestPlan(inputs, subscribe=False, targets=self.targets)
 
     def write_rows(self, plan: IngestPlan, batch_id: int) -> int:
         """Write the batch's table rows and rejects; returns the number of rows stored."""
-        written = 0
         for target in self.targets:
-            rows = plan.rows(target, page_cut=self.page_cut).checkpoint()
-            self.store.write_batch(target, rows, batch_id)
-            written += rows.count()
+            self.store.write_batch(target, plan.rows(target, page_cut=self.page_cut), batch_id)
+        new = {target: self.store.read(target).where(F.col(st.BATCH) == batch_id) for target in self.targets}
+        if self.store.exists(st.URLS):
+            self.store.index_urls(reduce(DataFrame.unionByName, [
+                rows.select(F.lit(target).alias("target"), "url") for target, rows in new.items()]), batch_id)
         rejects = plan.rejects() if self.page_cut else plan.lenient_rejects()
         self.store.write_batch(st.REJECTS, rejects, batch_id)
-        return written
+        return sum(rows.count() for rows in new.values())
 
     def refresh(self, batch_id: int, idle: bool = False) -> None:
         """Append a metrics snapshot over the tables as they stand after ``batch_id``.
@@ -122,7 +151,7 @@ class StreamIngest:
         is replayed. Idle snapshots and those of batch jobs take negative
         partitions, one per refresh, so a later batch never overwrites them.
         """
-        tables = self.tables(before_batch=None if batch_id < 0 else batch_id + 1)
+        tables = self.tables()
         as_of = self.refresh_as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         metrics = self.store.read(st.METRICS)
         if idle or batch_id < 0:
@@ -130,7 +159,7 @@ class StreamIngest:
             first = next_id(metrics)
         else:
             partition = batch_id
-            first = next_id(metrics.where(F.col(st.BATCH) < batch_id))
+            first = next_id(metrics.where(F.col(st.BATCH) != batch_id))
         snapshot = rollup.metrics_snapshot(tables, as_of, self.window_hours, first_id=first)
         self.store.write_batch(st.METRICS, snapshot, partition)
 
@@ -140,13 +169,18 @@ class StreamIngest:
         self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
         if written and len(self.targets) > 1:
             self.refresh(batch_id)
+        if not batch.isEmpty():
+            self.batches_run += 1
 
     def subscribed(self, records_df: DataFrame) -> DataFrame:
-        """Records of the topics in the source list (a semi join to the small list)."""
+        """Records of the topics in the source list (a semi join to the small list).
+
+        A job for one table leaves the topics that may fill another one to that one's job.
+        """
         topics = (self.sources.select(F.col("name").alias("topic"))
                   .where(F.col("topic").isNotNull()).distinct())
-        if len(self.targets) == 1:
-            topics = topics.where(F.col("topic").isin([t for t, s in SOURCES.items() if s.target in self.targets]))
+        others = [topic for topic, layouts in self.mappings.items() if {x.target for x in layouts} - {*self.targets}]
+        topics = topics.where(~F.col("topic").isin(others))
         return records_df.join(topics, "topic", "left_semi")
 
     def run_batch(self, records_df: DataFrame) -> int:
@@ -155,8 +189,7 @@ class StreamIngest:
         This is the batch job over the same store: a record an earlier run
         ingested is skipped, so a rerun over the same records stores nothing.
         """
-        for name in st.APPEND_TABLES:
-            self.store.create(name)
+        self.create_tables()
         batch_id = self.store.next_job(st.RECORDS)
         recs = self.new_records(self.subscribed(records_df), batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
@@ -165,11 +198,19 @@ class StreamIngest:
             self.refresh(batch_id)
         return written
 
-    def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+    def create_tables(self) -> None:
         for name in st.APPEND_TABLES:
-            self.store.create(name)
-        writer = (self.subscribed(stream).writeStream.foreachBatch(self.process_batch)
-                  .option("checkpointLocation", self.checkpoint))
+            if name != st.URLS:
+                self.store.create(name)
+
+    def start(self, stream: DataFrame, available_now: bool = True, number: Callable[[int], int] = int,
+              checkpoint: str | None = None) -> StreamingQuery:
+        """Start the ingest of a stream; ``number`` turns the query's batch number into the store's."""
+        self.create_tables()
+        self.index_stored_urls()
+        writer = (self.subscribed(stream).writeStream
+                  .foreachBatch(lambda batch, batch_id: self.process_batch(batch, number(batch_id)))
+                  .option("checkpointLocation", checkpoint or self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
@@ -179,15 +220,24 @@ class StreamIngest:
         When nothing was waiting, an idle snapshot is appended, as the consumer
         refreshes the rollup on its first empty poll.
         """
-        before = self.store.next_batch(st.RECORDS)
-        query = self.start(stream, available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        after = self.store.next_batch(st.RECORDS)
-        if after == before:
-            self.refresh(after, idle=True)
-        return after - before
+        before = self.batches_run
+        finish(self.start(stream))
+        if self.batches_run == before:
+            self.refresh(0, idle=True)
+        return self.batches_run - before
+
+    def catch_up(self, stream: DataFrame, partitions: list[int]) -> None:
+        """Ingest what is waiting in one broker partition after another, each as one batch.
+
+        ``stream`` must not limit the records per batch. Each partition has its
+        own checkpoint, so a run that was stopped goes on with the partition it
+        was at. The store's batch of a partition's first run has its number;
+        later runs add multiples of ``LATER_RUN``.
+        """
+        for partition in sorted(partitions):
+            finish(self.start(stream.where(F.col("partition") == partition),
+                              number=lambda run, first=partition: run * LATER_RUN + first,
+                              checkpoint=f"{self.checkpoint}/partition-{partition}"))
 
     def last_snapshot(self) -> DataFrame:
         """The most recent metrics snapshot in the store."""

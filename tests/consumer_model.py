@@ -91,6 +91,7 @@ class Item:
     has_currency: bool
     crypto_id: int | None
     raw: object
+    layout: str                         # the known source whose pages look like this one
     mapped: dict | None = None          # None when the handler errs
     reason: str | None = None           # validation reason
     known: bool = True
@@ -106,7 +107,7 @@ class Item:
 
     @property
     def target(self):
-        return TARGET[self.topic]
+        return TARGET[self.layout]
 
     @property
     def url(self):
@@ -197,7 +198,12 @@ def validate(item: Item) -> str | None:
 class Consumer:
     """Everything the batch consumer does with one folder of tables."""
 
-    def __init__(self, tables_dir: str, prefix: str, subscribe: bool = True):
+    def __init__(self, tables_dir: str, prefix: str, subscribe: bool = True, any_page: tuple[str, ...] = (),
+                 by_partition: bool = False):
+        """``any_page`` are further topics, whose pages have the layout of any known one.
+
+        ``by_partition`` takes one partition after another, each in arrival order.
+        """
         self.sources = rows(tables_dir, "crawl_sources")
         names = {s["name"] for s in self.sources}
         msgs = rows(tables_dir, "messages")
@@ -206,6 +212,9 @@ class Consumer:
             uniq.setdefault((r["topic"], r["partition"], r["offset"]), r)
         self.all_records = sorted(uniq.values(), key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"]))
         self.records = [r for r in self.all_records if r["topic"] in names] if subscribe else self.all_records
+        if by_partition:
+            self.records = sorted(self.records, key=lambda r: r["partition"])
+        self.known_topics = {*PAGES, *any_page}
         self.asset_ids = {r["crypto_id"] for r in rows(tables_dir, "cryptocurrencies")}
         self.stored_urls = {
             "news_mentions": {r["url"] for r in rows(tables_dir, "news_mentions") if r["url"] is not None},
@@ -219,17 +228,19 @@ class Consumer:
             key = (r["topic"], r["partition"], r["offset"])
             status, doc = decode(r["value"])
             self.decoded[key] = (status, isinstance(doc, dict), r["timestamp"])
-            if not isinstance(doc, dict) or r["topic"] not in PAGES:
+            if not isinstance(doc, dict) or r["topic"] not in self.known_topics:
                 continue
-            page = get(doc, *PAGES[r["topic"]])
-            if not isinstance(page, list):
+            layouts = [r["topic"]] if r["topic"] in PAGES else [*PAGES]
+            layout = next((x for x in layouts if isinstance(get(doc, *PAGES[x]), list)), None)
+            if layout is None:
                 continue
+            page = get(doc, *PAGES[layout])
             cur = doc.get("currency", MISSING)
             for pos, raw in enumerate(page):
                 it = Item(r["topic"], r["partition"], r["offset"], r["timestamp"], pos,
-                          cur is not MISSING, cur if is_int32(cur) else None, raw)
+                          cur is not MISSING, cur if is_int32(cur) else None, raw, layout)
                 it.mapped = {"NYTimes": map_nyt, "TheGuardian": map_guardian}.get(
-                    it.topic, lambda x: map_reddit(x, prefix))(raw)
+                    layout, lambda x: map_reddit(x, prefix))(raw)
                 if it.mapped is not None:
                     it.reason = validate(it)
                 it.known = it.crypto_id is None or it.crypto_id in self.asset_ids
@@ -291,7 +302,7 @@ class Consumer:
         for key, (status, _, _) in self.decoded.items():
             if status != "ok":
                 out[key + (None,)] = status
-            elif key[0] not in PAGES:
+            elif key[0] not in self.known_topics:
                 out[key + (None,)] = "unknown_topic"
         return out
 
