@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from mentionflow.operators import checks, items, records, sentiment
 from mentionflow.operators.items import NEWS, SOCIAL
 from mentionflow.plans import dashboard, sql
+from mentionflow.plans.hourly import merged
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, assign_ids, cross_asset_urls
 from mentionflow.plans.reports import _load
 from mentionflow.session import scratch_dir
 from mentionflow.sources import catalogs
-from mentionflow.sources.store import BATCH, RECORDS, REJECTS
-from mentionflow.sources.tables import read_table
-from mentionflow.streaming.ingest_stream import StreamIngest
+from mentionflow.sources.store import BATCH, HOURS, RECORDS, REJECTS
+from mentionflow.sources.tables import FETCH_DAY, read_table
+from mentionflow.streaming.ingest_stream import StreamIngest, record_stream
 from mentionflow.streaming.reports import build_ingest
 
 ITEM_KEY = items.ITEM_KEY
@@ -140,19 +141,19 @@ def ingested(spark: SparkSession, tables_dir: str, *targets: str, page_cut: bool
 
 
 def ingest_news_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingested(spark, tables_dir, NEWS).store.read(NEWS).drop(BATCH)
+    return ingested(spark, tables_dir, NEWS).store.read(NEWS).drop(BATCH, FETCH_DAY)
 
 
 def ingest_social_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingested(spark, tables_dir, SOCIAL).store.read(SOCIAL).drop(BATCH)
+    return ingested(spark, tables_dir, SOCIAL).store.read(SOCIAL).drop(BATCH, FETCH_DAY)
 
 
 def ingest_news_lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingested(spark, tables_dir, NEWS, page_cut=False).store.read(NEWS).drop(BATCH)
+    return ingested(spark, tables_dir, NEWS, page_cut=False).store.read(NEWS).drop(BATCH, FETCH_DAY)
 
 
 def ingest_social_lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingested(spark, tables_dir, SOCIAL, page_cut=False).store.read(SOCIAL).drop(BATCH)
+    return ingested(spark, tables_dir, SOCIAL, page_cut=False).store.read(SOCIAL).drop(BATCH, FETCH_DAY)
 
 
 def ingest_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +171,31 @@ def ingest_added_source_report(spark: SparkSession, tables_dir: str) -> DataFram
     return store.stored_items().select(*ITEM_KEY, "target", "item_id", "crypto_id", "url")
 
 
+def hourly_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals per asset, filled from the stored mentions and extended by an ingest of all records."""
+    ingest = build_ingest(spark, tables_dir, scratch_dir(spark, "hourly"))
+    ingest.fill_hours()
+    ingest.run_batch(read_table(spark, tables_dir, "messages"))
+    return merged(ingest.store.read(HOURS), ["crypto_id", "hour"])
+
+
+def crawl_cycle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the fetched responses to their topics, read them back, and store their articles and posts.
+
+    The topics are a folder of records that lasts: a stream reads on from where
+    the last run ended. One row per mention added.
+    """
+    root = scratch_dir(spark, "crawl")
+    tagged = catalogs.crawl_publish(read_table(spark, tables_dir, "responses"), crawl_requests_report(spark, tables_dir))
+    catalogs.publish(tagged, "parquet", f"{root}/topics")
+    ingest = build_ingest(spark, tables_dir, root)
+    ingest.run_available(record_stream(spark, "parquet", f"{root}/topics"))
+    added = [ingest.store.read(name).select(F.lit(name).alias("target"), F.col(item_id).alias("item_id"), "crypto_id", "url",
+                                            F.col(title).alias("title"), "fetch_date")
+             for name, item_id, title in ((NEWS, "article_id", "headline"), (SOCIAL, "post_id", "title"))]
+    return added[0].unionByName(added[1])
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejects per topic and reason, with the number of distinct records among them."""
     return (rejects.groupBy("topic", "reason")

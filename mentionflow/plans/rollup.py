@@ -48,7 +48,7 @@ def _mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count).cast("double"))
 
 
-def _metric_values(fan_out: bool) -> list[Column]:
+def metric_values(fan_out: bool) -> list[Column]:
     n = F.coalesce(F.col("news_count"), F.lit(0).cast("bigint"))
     s = F.coalesce(F.col("social_count"), F.lit(0).cast("bigint"))
     mult = F.greatest(n, F.lit(1).cast("bigint")) if fan_out else F.lit(1).cast("bigint")
@@ -70,7 +70,7 @@ def window_metrics(tables: MentionTables, as_of=None, window_hours: float = 24,
     return (tables.assets.select("crypto_id")
             .join(news, "crypto_id", "left")
             .join(social, "crypto_id", "left")
-            .select("crypto_id", *_metric_values(fan_out)))
+            .select("crypto_id", *metric_values(fan_out)))
 
 
 def snapshot_rows(metrics: DataFrame, as_of, window_hours: float = 24,
@@ -144,7 +144,7 @@ def metrics_backfill(tables: MentionTables, start, end, step_hours: float = 12,
     as_of_col = F.timestamp_micros(F.lit(start_us) + F.col("k") * F.lit(step)).alias("as_of")
     return (grid.join(news, ["crypto_id", "k"], "left")
             .join(social, ["crypto_id", "k"], "left")
-            .select(as_of_col, "crypto_id", *_metric_values(fan_out)))
+            .select(as_of_col, "crypto_id", *metric_values(fan_out)))
 
 
 def movers_history(tables: MentionTables, start_day, end_day) -> DataFrame:

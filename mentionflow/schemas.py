@@ -21,6 +21,12 @@ METRICS_DDL = (
     "total_score BIGINT, start_time TIMESTAMP, end_time TIMESTAMP"
 )
 
+HOURLY_DDL = (
+    "crypto_id INT, hour TIMESTAMP, news_count BIGINT, social_count BIGINT, news_scored BIGINT, "
+    "social_scored BIGINT, news_sentiment DECIMAL(20,4), social_sentiment DECIMAL(20,4), "
+    "total_comments BIGINT, total_score BIGINT"
+)
+
 REJECTS_DDL = "topic STRING, partition INT, offset BIGINT, pos INT, reason STRING"
 
 # The page item that a stored row comes from; kept in the files beside the table's own columns.

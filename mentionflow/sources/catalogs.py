@@ -74,7 +74,9 @@ def publish(records: DataFrame, fmt: str = "kafka", path: str | None = None,
     ``fmt="kafka"`` sends ``(topic, value)`` to a broker (needs the Kafka
     connector). Any file format appends records in the broker layout to
     ``path``: the fetch time is the record time, and offsets rise with it, from
-    past the largest one there. Run one publisher per folder.
+    past the largest one there. Records of one time share a partition, so their
+    offsets keep them in order of topic, asset (none last), request and body.
+    Run one publisher per folder.
     """
     value = F.encode(F.col("value"), "UTF-8").alias("value")
     if fmt == "kafka":
@@ -85,7 +87,7 @@ def publish(records: DataFrame, fmt: str = "kafka", path: str | None = None,
     if folder_exists(spark, path):
         known = spark.read.options(**(options or {})).format(fmt).schema(RECORD_DDL).load(path)
         first = known.select(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
-    (records.orderBy("fetched_at", "topic", "request_url", "crypto_id")
-     .select("topic", F.expr(f"pmod(xxhash64(request_url), {partitions})").cast("int").alias("partition"),
+    (records.orderBy("fetched_at", "topic", F.asc_nulls_last("crypto_id"), "request_url", "value")
+     .select("topic", F.expr(f"pmod(xxhash64(fetched_at), {partitions})").cast("int").alias("partition"),
              (F.monotonically_increasing_id() + first).alias("offset"), F.col("fetched_at").alias("timestamp"), value)
      .write.options(**(options or {})).mode("append").format(fmt).save(path))

@@ -30,7 +30,7 @@ from mentionflow.sources.tables import FETCH_DAY, MentionTables, folder_exists,
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 BATCH = "batch"
-#: Number of the batch that holds the URLs of the read-only tables in the URL index.
+#: Number of the batch that holds what came from the read-only tables.
 BASE_BATCH = -(1 << 62)
 
 ASSETS = "cryptocurrencies"
@@ -40,10 +40,14 @@ METRICS = "crypto_metrics"
 REJECTS = "ingest_rejects"
 RECORDS = "ingested_records"
 URLS = "url_index"
+HOURS = "hourly_metrics"
 
 #: Folders of URL hashes in the URL index.
 URL_BUCKETS = 256
 
+#: Tables derived from all stored mentions; each ingest extends those that are there.
+DERIVED = (URLS, HOURS)
+
 # Column layout of each appendable table, without its partition columns.
 APPEND_TABLES = {
     NEWS: schemas.NEWS_DDL,
@@ -52,6 +56,7 @@ APPEND_TABLES = {
     REJECTS: schemas.REJECTS_DDL,
     RECORDS: "topic STRING, partition INT, offset BIGINT",
     URLS: "target STRING, url STRING",
+    HOURS: schemas.HOURLY_DDL,
 }
 
 # Partition columns inside a batch, and how each follows from the row.

@@ -39,6 +39,7 @@ from mentionflow import schemas
 from mentionflow.operators import records
 from mentionflow.operators.items import NEWS, SOCIAL, SOURCES, Mappings
 from mentionflow.plans import rollup
+from mentionflow.plans.hourly import hourly_totals
 from mentionflow.plans.ingest import IngestInputs, IngestPlan, next_id
 from mentionflow.sources import store as st
 from mentionflow.sources.tables import MentionTables
@@ -123,6 +124,12 @@ class StreamIngest:
         seen = self.store.read(st.RECORDS, but_batch=batch_id).drop(st.BATCH)
         return records.distinct_records(batch).join(seen, records.RECORD_KEY, "left_anti")
 
+    def fill_hours(self) -> None:
+        """Store the hourly totals of all mentions stored so far, once per store; later ingests add theirs."""
+        if not self.store.exists(st.HOURS):
+            stored = self.tables()
+            self.store.write_batch(st.HOURS, hourly_totals(stored.news, stored.social), st.BASE_BATCH)
+
     def plan(self, recs: DataFrame, batch_id: int) -> IngestPlan:
         stored = self.tables(but_batch=batch_id)
         indexed = partial(self.store.stored_urls, but_batch=batch_id) if self.store.exists(st.URLS) else None
@@ -140,6 +147,10 @@ class StreamIngest:
         if self.store.exists(st.URLS):
             self.store.index_urls(reduce(DataFrame.unionByName, [
                 rows.select(F.lit(target).alias("target"), "url") for target, rows in new.items()]), batch_id)
+        if self.store.exists(st.HOURS):
+            none = {name: self.store.read(name).limit(0) for name in (NEWS, SOCIAL)}
+            added = none | new
+            self.store.write_batch(st.HOURS, hourly_totals(added[NEWS], added[SOCIAL]), batch_id)
         rejects = plan.rejects() if self.page_cut else plan.lenient_rejects()
         self.store.write_batch(st.REJECTS, rejects, batch_id)
         return sum(rows.count() for rows in new.values())
@@ -200,7 +211,7 @@ class StreamIngest:
 
     def create_tables(self) -> None:
         for name in st.APPEND_TABLES:
-            if name != st.URLS:
+            if name not in st.DERIVED:
                 self.store.create(name)
 
     def start(self, stream: DataFrame, available_now: bool = True, number: Callable[[int], int] = int,

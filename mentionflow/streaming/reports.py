@@ -15,7 +15,7 @@ from mentionflow.functions.timecol import report_time
 from mentionflow.plans.ingest import post_url_prefix
 from mentionflow.session import scratch_dir
 from mentionflow.sources import store as st
-from mentionflow.sources.tables import read_table, table_path
+from mentionflow.sources.tables import FETCH_DAY, read_table, table_path
 from mentionflow.streaming.ingest_stream import LATER_RUN, StreamIngest, record_stream
 
 
@@ -37,11 +37,11 @@ def streamed(spark: SparkSession, tables_dir: str) -> StreamIngest:
 
 
 def stream_ingest_news_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streamed(spark, tables_dir).store.read(st.NEWS).drop(st.BATCH)
+    return streamed(spark, tables_dir).store.read(st.NEWS).drop(st.BATCH, FETCH_DAY)
 
 
 def stream_ingest_social_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streamed(spark, tables_dir).store.read(st.SOCIAL).drop(st.BATCH)
+    return streamed(spark, tables_dir).store.read(st.SOCIAL).drop(st.BATCH, FETCH_DAY)
 
 
 def stream_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.functions.timecol import fetch_span, report_time
-from mentionflow.plans import dashboard, store_reports
+from mentionflow.plans import dashboard, hourly, rollup, store_reports
 from mentionflow.plans import ingest_reports as ir
 from mentionflow.session import scratch_dir
 from mentionflow.sources import store as st
-from mentionflow.streaming.reports import stream_batches_report
+from mentionflow.sources.tables import read_table
+from mentionflow.streaming.reports import build_ingest, stream_batches_report
 from tests.conftest import data_root, spark_rows
 from tests.consumer_model import Consumer
 
@@ -66,6 +69,28 @@ def test_tables_by_day_answer_as_before(spark, odd):
     assert plan.count("PartitionFilters: [isnotnull(fetch_day") == 2
 
 
+def test_hourly_totals_follow_the_ingest(spark, odd):
+    """Stored totals equal those computed anew, and a window over them equals the full rollup, cut hours included."""
+    ingest = build_ingest(spark, odd, scratch_dir(spark, "hours"))
+    ingest.fill_hours()
+    records = read_table(spark, odd, "messages")
+    assert ingest.run_batch(records) > 0 and ingest.run_batch(records) == 0
+    hours, tables = ingest.store.read(st.HOURS), ingest.tables()
+    assert spark_rows(hourly.merged(hours, ["crypto_id", "hour"])) == spark_rows(hourly.hourly_totals(tables.news, tables.social))
+    at = ingest.refresh_as_of
+    for as_of, width in ((at, 24), (at + dt.timedelta(minutes=17, seconds=3), 24), (at + dt.timedelta(minutes=50), 0.5),
+                         (at + dt.timedelta(minutes=20), 0.75), (at, 0.5)):
+        assert spark_rows(hourly.window_metrics_by_hour(hours, tables, as_of, width)) == \
+            spark_rows(rollup.window_metrics(tables, as_of, width))
+
+
+def test_crawl_cycle_stores_each_url_once(spark, odd):
+    added = ir.crawl_cycle_report(spark, odd).collect()
+    urls = [(r.target, r.url) for r in added if r.url is not None]
+    stored = {(t, r.url) for t in (st.NEWS, st.SOCIAL) for r in read_table(spark, odd, t).select("url").collect()}
+    assert urls and len(urls) == len(set(urls)) and not stored & set(urls)
+
+
 def test_empty_tables_keep_their_columns(spark):
     store = st.TableStore(spark, scratch_dir(spark, "setup"))
     for name in st.APPEND_TABLES:
