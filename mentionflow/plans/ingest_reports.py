@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.operators import checks, items, records, sentiment
+from mentionflow.operators import checks, items, records, sentiment, sentiment_rules
 from mentionflow.operators.items import NEWS, SOCIAL
 from mentionflow.plans import dashboard, sql
 from mentionflow.plans.hourly import merged
@@ -241,6 +241,15 @@ def rescore_stored_sentiment_report(spark: SparkSession, tables_dir: str) -> Dat
                                               "sentiment_score")))
 
 
+def sentiment_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored headline and post scored by the rules and words of the ``sentiment_words`` table."""
+    post = F.concat(F.coalesce("title", F.lit("")), F.lit(". "), F.coalesce("content", F.lit("")))
+    texts = [read_table(spark, tables_dir, name).select(F.lit(name).alias("target"), "id", text.alias("text"))
+             for name, text in ((NEWS, F.col("headline")), (SOCIAL, post))]
+    return sentiment_rules.score_by_rules(texts[0].unionByName(texts[1]), ["target", "id"], "text",
+                                          read_table(spark, tables_dir, "sentiment_words"))
+
+
 def summary_after_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-asset summary over stored mentions plus this run's ingested rows.
 
