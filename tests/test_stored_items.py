@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from mentionflow.functions.timecol import fetch_span, report_time
 from mentionflow.plans import dashboard, hourly, rollup, store_reports
