@@ -7,7 +7,9 @@ page is then decoded from the leaves up: a subtree is kept or dropped as a
 whole branch, so nothing is kept below a dropped element.
 
 The trees learn from pages whose markup names its parts (article, nav, footer
-and so on), a bounded sample of them.
+and so on), a bounded sample of them. Each element is learnt from twice, once
+with all names hidden, so that the article is also found on pages whose markup
+names nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,7 +32,8 @@ from mentionflow.llm.tables import read_corpus, saved
 #: Pages that the trees are fitted on at most.
 FIT_PAGES = 600
 PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
+                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?/][^>]*>|<[a-zA-Z!?/][^>]*+\Z|[^<]+|<",
+                  re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -47,6 +51,11 @@ ARTICLE_WORDS = re.compile(r"article|content|body|entry|main|post|story|text")
 OTHER_WORDS = re.compile(r"\bads?\b|advert|banner|breadcrumb|comment|consent|cookie|discuss|footer|form|header|menu|modal|nav|newsletter|"
                          r"notice|popup|promo|related|repl(?:y|ies)|share|sidebar|social|sponsor|subscribe|widget")
 SPACE = re.compile(r"\s+")
+SENTENCE_MARKS = re.compile(r"[.,;!?\u3001\u3002]")
+#: Places of the features that come from names in the markup.
+NAME_FEATURES = (9, 10, 11, 12, 16)
+#: Characters of pages that are held as trees at once.
+PAGES_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -59,6 +68,15 @@ class Element:
     link_chars: int = 0
     elements: int = 0
     paragraphs: int = 0
+    marks: int = 0
+    depth: int = 1
+    article: int = 0  # how many of the element and its ancestors are named as an article, or as something else
+    other: int = 0
+    in_article: bool = False
+    holds_article: bool = False
+    hidden: bool = False
+    children: list = field(default_factory=list)
+    tags: Counter = field(default_factory=Counter)  # of the children
 
 
 def unwrap_unclosed(element: Element, end: Element) -> None:
@@ -111,56 +129,64 @@ def parse(page: str) -> Element:
 
 
 def blocks_of(root: Element) -> list[Element]:
-    """All block elements, parents first, with their sums over the subtree filled in."""
+    """All block elements, parents first, with what their ancestors say and their sums over the subtree filled in."""
     order, stack = [], [root]
     while stack:
         element = stack.pop()
         order.append(element)
-        stack.extend(p for p in reversed(element.parts) if isinstance(p, Element))
+        up = element.parent
+        element.article = element.tag in ARTICLE_TAGS or bool(ARTICLE_WORDS.search(element.attributes))
+        element.other = element.tag in OTHER_TAGS or bool(OTHER_WORDS.search(element.attributes))
+        element.in_article, element.hidden = element.tag in ARTICLE_TAGS, element.tag in HIDDEN
+        if up:
+            element.depth, element.article, element.other = up.depth + 1, up.article + element.article, up.other + element.other
+            element.in_article, element.hidden = element.in_article or up.in_article, element.hidden or up.hidden
+        element.children = [p for p in element.parts if isinstance(p, Element)]
+        element.tags = Counter(c.tag for c in element.children)
+        stack.extend(reversed(element.children))
     for element in reversed(order):
-        own = sum(len(SPACE.sub(" ", p).strip()) for p in element.parts if isinstance(p, str))
-        children = [p for p in element.parts if isinstance(p, Element)]
-        element.chars = own + sum(c.chars for c in children)
+        own = [SPACE.sub(" ", p).strip() for p in element.parts if isinstance(p, str)]
+        children = element.children
+        element.chars = sum(map(len, own)) + sum(c.chars for c in children)
+        element.marks = sum(len(SENTENCE_MARKS.findall(t)) for t in own) + sum(c.marks for c in children)
         element.link_chars = element.chars if element.tag == "a" else sum(c.link_chars for c in children)
         element.elements = 1 + sum(c.elements for c in children)
         element.paragraphs = (element.tag == "p") + sum(c.paragraphs for c in children)
-    return [e for e in order if e.tag not in INLINE and e.tag not in HIDDEN and not any_hidden(e)]
+        element.holds_article = (element.in_article and not element.other) or any(c.holds_article for c in children)
+    return [e for e in order if e.tag not in INLINE and not e.hidden]
 
 
-def any_hidden(element: Element) -> bool:
-    while element:
-        if element.tag in HIDDEN:
-            return True
-        element = element.parent
-    return False
-
-
-def features(element: Element, total: int) -> list[float]:
+def features(element: Element, root: Element) -> list[float]:
     """Numbers that describe an element: its subtree, attributes, depth, ancestors and siblings."""
-    up, depth, article, other = element, 0, 0, 0
-    while up:
-        article += up.tag in ARTICLE_TAGS or bool(ARTICLE_WORDS.search(up.attributes))
-        other += up.tag in OTHER_TAGS or bool(OTHER_WORDS.search(up.attributes))
-        up, depth = up.parent, depth + 1
-    siblings = [p for p in element.parent.parts if isinstance(p, Element)] if element.parent else [element]
-    alike = [s for s in siblings if s.tag == element.tag]
-    return [math.log1p(element.chars), element.chars / max(total, 1), element.link_chars / max(element.chars, 1),
-            element.chars / element.elements, element.paragraphs, depth, len(siblings), len(alike) / len(siblings),
-            sum(s.chars for s in siblings) / max(total, 1), article, other,
+    total, up = max(root.chars, 1), element.parent
+    siblings, alike = (len(up.children), up.tags[element.tag]) if up else (1, 1)
+    around = up.chars if up else element.chars
+    return [math.log1p(element.chars), element.chars / total, element.link_chars / max(element.chars, 1),
+            element.chars / element.elements, element.paragraphs, element.depth, siblings, alike / siblings,
+            around / total, element.article, element.other,
             float(element.tag in ARTICLE_TAGS), float(element.tag in OTHER_TAGS),
-            float(element.tag in ("p", "h1", "h2", "h3", "blockquote", "pre")), float(element.tag in ("li", "ul", "ol"))]
-
-
-def named_part(element: Element) -> int | None:
-    """1 in an article, 0 in what pages name otherwise, None where the markup doesn't say."""
-    inside = None
-    while element:
-        if element.tag in OTHER_TAGS or OTHER_WORDS.search(element.attributes):
-            return 0
-        if element.tag in ARTICLE_TAGS:
-            inside = 1
-        element = element.parent
-    return inside
+            float(element.tag in ("p", "h1", "h2", "h3", "blockquote", "pre")), float(element.tag in ("li", "ul", "ol")),
+            element.marks / max(element.chars, 1), float(root.holds_article)]
+
+
+def named_part(element: Element, root: Element) -> int | None:
+    """1 in an article, 0 in what pages name otherwise and beside a named article, None where the markup doesn't say."""
+    if element.other:
+        return 0
+    if element.in_article:
+        return 1
+    return 0 if root.holds_article and not element.holds_article else None
+
+
+def examples(page: str | None) -> list[tuple[float, list[float]]]:
+    """The label and features of each element whose part is named, and the same without any names."""
+    root, out = parse(page or ""), []
+    for block in blocks_of(root):
+        label = named_part(block, root) if block.chars else None
+        if label is not None:
+            named = features(block, root)
+            out += [(float(label), named), (float(label), [0.0 if k in NAME_FEATURES else x for k, x in enumerate(named)])]
+    return out
 
 
 def block_texts(root: Element, kept: set[int]) -> list[str]:
@@ -197,8 +223,8 @@ def tree_odds(trees: list, rows: np.ndarray) -> np.ndarray:
     """The boosted sum for each row; a tree is (feature, threshold, left, right) or a number."""
 
     def walk(tree, mine: np.ndarray) -> np.ndarray:
-        if isinstance(tree, float):
-            return np.full(len(mine), tree)
+        if isinstance(tree, float) or not len(mine):
+            return np.full(len(mine), tree if isinstance(tree, float) else 0.0)
         left = mine[:, tree[0]] <= tree[1]
         out = np.empty(len(mine))
         out[left], out[~left] = walk(tree[2], mine[left]), walk(tree[3], mine[~left])
@@ -207,17 +233,34 @@ def tree_odds(trees: list, rows: np.ndarray) -> np.ndarray:
     return sum((weight * walk(tree, rows) for weight, tree in trees), np.zeros(len(rows)))
 
 
+def main_texts(pages: list[str | None], trees: list) -> list[str]:
+    """The article of each page: its blocks, joined by newlines. Pages without one give an empty text."""
+    out, waiting, size = [], [], 0
+    for place, page in enumerate(pages):
+        root = parse(page or "")
+        waiting.append((root, blocks_of(root)))
+        size += len(page or "")
+        if size >= PAGES_AT_ONCE or place == len(pages) - 1:
+            rows = [features(b, root) for root, blocks in waiting for b in blocks]
+            odds = tree_odds(trees, np.array(rows)).tolist()
+            for root, blocks in waiting:
+                out.append(decode(root, blocks, odds[:len(blocks)]))
+                del odds[:len(blocks)]
+            waiting, size = [], 0
+    return out
+
+
 def main_text(page: str | None, trees: list) -> str:
-    """The article of a page: its blocks, joined by newlines. Pages without one give an empty text."""
-    root = parse(page or "")
-    blocks = blocks_of(root)
-    if not blocks or not root.chars:
-        return ""
-    odds = tree_odds(trees, np.array([features(b, root.chars) for b in blocks]))
+    """The article of one page."""
+    return main_texts([page], trees)[0]
+
+
+def decode(root: Element, blocks: list[Element], odds: list[float]) -> str:
+    """The text of the subtrees that are worth keeping, by the odds of their blocks."""
     own = {id(b): sum(len(SPACE.sub(" ", p).strip()) for p in b.parts if isinstance(p, str))
            + sum(c.chars for c in b.parts if isinstance(c, Element) and c.tag in INLINE) for b in blocks}
     gain, below = {}, {}
-    for block, odd in zip(reversed(blocks), odds[::-1].tolist()):
+    for block, odd in zip(reversed(blocks), reversed(odds)):
         # A block without text of its own costs nothing, so it is kept for the sake of what it holds.
         gain[id(block)] = odd * own[id(block)] + below.get(id(block), 0.0)
         up = block.parent
@@ -233,19 +276,15 @@ def fit_trees(pages: DataFrame, rows: int = FIT_PAGES) -> list:
 
     def describe(batches):
         for batch in batches:
-            out = []
-            for page in batch.column("html").to_pylist():
-                root = parse(page or "")
-                out += [(float(label), features(b, root.chars)) for b in blocks_of(root)
-                        if b.chars and (label := named_part(b)) is not None]
+            out = [row for page in batch.column("html").to_pylist() for row in examples(page)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in out], pa.float64()),
                                               pa.array([r[1] for r in out], pa.list_(pa.float64()))], names=["label", "x"])
 
-    chosen = pages.select("page_id", "html", F.xxhash64("page_id").alias("h")).orderBy("h", "page_id").limit(rows)
-    known = saved(chosen.select("html").mapInArrow(describe, "label DOUBLE, x ARRAY<DOUBLE>"), "elements")
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    known = saved(pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").mapInArrow(describe, "label DOUBLE, x ARRAY<DOUBLE>"), "elements")
     if known.select("label").distinct().count() < 2:  # nothing to learn from: go by the names alone
         return [(1.0, (10, 0.5, 1.0, -1.0))]
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=5, maxBins=32, cacheNodeIds=False).fit(
+    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=5, maxBins=32, cacheNodeIds=False).fit(
         known.select("label", array_to_vector("x").alias("features")))
 
     def plain(node):
@@ -264,7 +303,7 @@ def page_texts(pages: DataFrame, trees: list) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                texts = [main_text(p, trees) for p in part.column("html").to_pylist()]
+                texts = main_texts(part.column("html").to_pylist(), trees)
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                                                   pa.array([len(t) for t in texts], pa.int64())],
                                                  names=["page_id", "url", "text", "n_chars"])

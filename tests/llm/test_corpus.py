@@ -283,6 +283,47 @@ def test_page_text_goes_on_after_skipped_elements(tag):
     assert page_text.main_text("<p>One</p><script>if (a < b) '<p>No</p>'", by_name) == "One"
 
 
+def test_page_text_reads_quotes_only_in_values():
+    by_name = [(1.0, (10, 0.5, 1.0, -1.0))]
+    page = """<p title=it's>One</p><p>It's</p><a href="x"">Two</a><p title = 'a>b' id="c>d">Three</p><p>a < b = "c</p><p title="x>Four</p><a hr"""
+    assert page_text.main_text(page, by_name) == "One\nIt's\nTwo\nThree\na < b = \"c\nFour"
+
+
+def test_page_text_takes_linear_time():
+    by_name = [(1.0, (10, 0.5, 1.0, -1.0))]
+    began = time.monotonic()
+    assert page_text.main_text("<p>One" * 50_000, by_name) == "\n".join(["One"] * 50_000)
+    assert page_text.main_text("<div>" * 50_000 + "One", by_name) == "One"
+    assert time.monotonic() - began < 30
+
+
+def made_up_page(k: int, named: bool) -> str:
+    """A page with a menu, an advert, an article and comments, whose markup names them or says nothing."""
+    rng = random.Random(k)
+
+    def prose(n: int) -> str:
+        return " ".join(f"{' '.join(rng.choices(['lorem', 'ipsum', 'dolor', 'sit'], k=8))}." for _ in range(n))
+
+    menu, advert, article, end = (("nav", "div class='ad'", "article", "footer") if named else
+                                  ("div class='x2'", "div class='x3'", "div class='x1'", "div class='x4'"))
+    links = "".join(f"<li><a href='/{j}'>Topic {j}</a></li>" for j in range(5))
+    body = "".join(f"<p>{prose(rng.randint(2, 6))}</p>" for _ in range(rng.randint(3, 8)))
+    parts = [(menu, f"<ul>{links}</ul>"), (advert, "Buy now"), (article, f"<h1>Title {k}</h1>{body}"), (end, "Made up")]
+    return "<body>" + "".join(f"<{tag}>{inner}</{tag.split()[0]}>" for tag, inner in parts)
+
+
+def test_page_text_finds_the_article_without_names(spark):
+    """Fitted on pages with names, and asked for new pages without any."""
+    known = spark.createDataFrame([(k, made_up_page(k, True)) for k in range(60)] + [(60, None), (61, "")], "page_id LONG, html STRING")
+    trees = page_text.fit_trees(known)
+    for k in range(100, 130):
+        paragraphs = re.findall(r"<p>(.*?)</p>", made_up_page(k, True))
+        for named in (True, False):
+            found = page_text.main_text(made_up_page(k, named), trees).split("\n")
+            assert [x for x in found if not x.startswith("Title")] == paragraphs
+            assert not named or found[0] == f"Title {k}"
+
+
 def test_empty_tables(empty):
     assert similar_groups(empty).count() == cut_repeats(empty).count() == 0
     assert tokens.read_tokens(tokens.write_tokens(empty, tokens.tokenizer_path())).count() == 0
