@@ -59,6 +59,28 @@ def committed_offsets(subscribed: DataFrame) -> DataFrame:
             .agg((F.max("offset") + 1).alias("next_offset")))
 
 
+def offset_bitmaps(records: DataFrame) -> DataFrame:
+    """Which offsets were read: one bit each, in one row per topic partition and 32,768 offsets.
+
+    Offsets may have gaps, and records may come in any order. ``last_offset`` is
+    the largest offset in the row.
+    """
+    return (records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"),
+                 F.max("offset").alias("last_offset")))
+
+
+def unread(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Records whose offset has no bit in ``ledger``, which holds rows of ``offset_bitmaps``."""
+    place = F.bitmap_bit_position(F.col("r.offset"))
+    byte = F.conv(F.hex(F.substring(F.col("l.offsets"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return records.alias("r").join(
+        ledger.select("topic", "partition", "bucket", "offsets").alias("l"),
+        (F.col("r.topic") == F.col("l.topic")) & (F.col("r.partition") == F.col("l.partition"))
+        & (F.bitmap_bucket_number(F.col("r.offset")) == F.col("l.bucket"))
+        & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_anti")
+
+
 def after_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Records at or past the committed offset of their partition.
 

@@ -16,7 +16,9 @@ and returns its ``compound`` value in [-1, 1], rounded to four places:
 6. The sum gains ``EXCLAIM_BOOST`` per "!" (up to four) and a question-mark
    boost, away from zero, then ``compound = x / sqrt(x*x + 15)``.
 
-Idiom rules of the original library are not applied.
+A two-word degree phrase ("kind of") among the three previous tokens lowers the
+valence by ``BOOST``, if all three are there and the first is not in the lexicon.
+Other idiom rules of the method are not applied.
 
 Execution: texts are tokenised with ``split``; each token carries its three
 predecessors (``transform``), tokens are exploded, and the lexicon is joined on
@@ -73,6 +75,8 @@ BOOSTERS_DOWN = [
     "sort-of",
 ]
 
+DEGREE_PHRASES = [words for words in BOOSTERS_DOWN if " " in words]
+
 PUNCTUATION = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -177,6 +181,10 @@ def score_texts(texts: DataFrame, key: list[str], text_col: str, lexicon: DataFr
         hits = hits.withColumn("_v", F.when(usable, v + _degree(prev, v, F.col("_caps")) * scale[n])
                                .otherwise(v))
         hits = hits.withColumn("_v", F.when(usable & _negated(prev), v * NEGATION_SCALAR).otherwise(v))
+    for first, second in ((3, 2), (2, 1)):
+        phrase = F.lower(F.concat_ws(" ", f"_p{first}", f"_p{second}"))
+        hits = hits.withColumn("_v", F.when(F.col("_p3").isNotNull() & F.col("_p3in").isNull() & phrase.isin(DEGREE_PHRASES), v - BOOST)
+                               .otherwise(v))
     but = F.col("_but")
     v = (F.when((but > 0) & (F.col("_i") + 1 < but), v * BUT_BEFORE)
          .when((but > 0) & (F.col("_i") + 1 > but), v * BUT_AFTER).otherwise(v))

@@ -58,7 +58,8 @@ def decode_messages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def committed_offsets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where to read on after an ingest: past the records whose rows are stored."""
-    return records.committed_offsets(ingested(spark, tables_dir).store.read(RECORDS))
+    read = ingested(spark, tables_dir).store.read(RECORDS)
+    return records.committed_offsets(read.select("topic", "partition", F.col("last_offset").alias("offset")))
 
 
 def explode_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:

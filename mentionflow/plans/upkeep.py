@@ -1,7 +1,7 @@
 """Upkeep of the stored mention tables: repeated articles, and outdated post scores.
 
-Each job finds the rows to change, writes the table anew with the changes into a
-folder of its own, and returns the changes. The given table stays as it is.
+Each job finds the rows to change, writes the table anew with the changes into the
+store that the caller names, and returns the changes. The given table stays as it is.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from mentionflow.operators.dedup import arrival_key
 from mentionflow.operators.items import SOCIAL
 from mentionflow.plans.ingest import IngestInputs, IngestPlan
 from mentionflow.session import scratch_dir
+from mentionflow.sources import store as st
 from mentionflow.sources.tables import read_table
 
 
@@ -46,22 +47,36 @@ def refreshed_scores(posts: DataFrame, copies: DataFrame) -> DataFrame:
                                F.max("refreshed_at").alias("refreshed_at")))
 
 
-def merge_repeated_articles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the stored news without repeated articles; return the rows removed."""
-    news = read_table(spark, tables_dir, "news_mentions")
+def replace_table(store: st.TableStore, name: str, rows: DataFrame) -> None:
+    """Write ``rows`` as the whole table ``name`` of a store that has none yet, so no table is read and replaced at once."""
+    if store.exists(name):
+        raise ValueError(f"{store.path(name)} is there already; name a store without {name}")
+    store.write_batch(name, rows.repartitionByRange("fetch_date"), st.BASE_BATCH)
+
+
+def merge_repeated_articles(news: DataFrame, store: st.TableStore) -> DataFrame:
+    """Write ``news`` without later copies of an article into ``store``; return the rows left out."""
     removed = repeated_articles(news).checkpoint()
-    news.join(removed.select("id"), "id", "left_anti").select(*news.columns).write.parquet(scratch_dir(spark, "news_mentions"))
+    replace_table(store, st.NEWS, news.join(removed.select("id"), "id", "left_anti"))
     return removed
 
 
-def refresh_post_scores_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the stored posts with their latest scores and comment counts; return the posts that later fetches held."""
-    posts = read_table(spark, tables_dir, "social_mentions")
-    copies = (IngestPlan(IngestInputs.load(spark, tables_dir), subscribe=False).checked(SOCIAL)
-              .where(F.col("has_currency") & ~F.col("bad_item") & F.col("reason").isNull()))
+def refresh_post_scores(posts: DataFrame, copies: DataFrame, store: st.TableStore) -> DataFrame:
+    """Write ``posts`` with the values of later fetches into ``store``; return the posts that later fetches held."""
     changes = refreshed_scores(posts, copies).checkpoint()
     new = changes.select("id", F.struct("score", "comment_count").alias("new"))
     values = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in ("score", "comment_count")}
-    (posts.join(new, "id", "left").withColumns(values).select(*posts.columns)
-     .write.parquet(scratch_dir(spark, "social_mentions")))
+    replace_table(store, st.SOCIAL, posts.join(new, "id", "left").withColumns(values).drop("new"))
     return changes
+
+
+def merge_repeated_articles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the folder's news of repeated articles, into a fresh store; the rows removed."""
+    return merge_repeated_articles(read_table(spark, tables_dir, st.NEWS), st.TableStore(spark, scratch_dir(spark, "merged")))
+
+
+def refresh_post_scores_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the folder's posts up to date from its records, in a fresh store; the posts that later fetches held."""
+    copies = (IngestPlan(IngestInputs.load(spark, tables_dir), subscribe=False).checked(SOCIAL)
+              .where(F.col("has_currency") & ~F.col("bad_item") & F.col("reason").isNull()))
+    return refresh_post_scores(read_table(spark, tables_dir, st.SOCIAL), copies, st.TableStore(spark, scratch_dir(spark, "refreshed")))

@@ -54,7 +54,7 @@ APPEND_TABLES = {
     SOCIAL: schemas.SOCIAL_DDL,
     METRICS: schemas.METRICS_DDL,
     REJECTS: schemas.REJECTS_DDL,
-    RECORDS: "topic STRING, partition INT, offset BIGINT",
+    RECORDS: "topic STRING, partition INT, bucket BIGINT, offsets BINARY, last_offset BIGINT",
     URLS: "target STRING, url STRING",
     HOURS: schemas.HOURLY_DDL,
 }

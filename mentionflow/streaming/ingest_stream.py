@@ -10,9 +10,10 @@ stored tables as they stand after all earlier batches:
   id written so far; stored URLs are looked up in an index that each batch
   extends, so a batch reads only the parts that its own URLs fall into;
 * a record already ingested by an earlier batch (a redelivery) is skipped, by
-  an anti join with the ledger of ingested record keys; no streaming state is
-  kept, so nothing grows in executor memory and no URL is ever forgotten;
-* the batch's news rows, social rows, rejects and record keys are each written
+  an anti join with the ledger of ingested offsets, which has one bit for each;
+  no streaming state is kept, so nothing grows in executor memory and no URL is
+  ever forgotten;
+* the batch's news rows, social rows, rejects and offsets are each written
   as partition ``batch_id`` of their table. Spark commits the batch's offsets
   only after ``foreachBatch`` returns, and a batch that is replayed after a
   failure overwrites its own partitions, so every row is written once;
@@ -121,8 +122,7 @@ class StreamIngest:
 
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's records, each once, minus those an earlier batch ingested."""
-        seen = self.store.read(st.RECORDS, but_batch=batch_id).drop(st.BATCH)
-        return records.distinct_records(batch).join(seen, records.RECORD_KEY, "left_anti")
+        return records.unread(records.distinct_records(batch), self.store.read(st.RECORDS, but_batch=batch_id))
 
     def fill_hours(self) -> None:
         """Store the hourly totals of all mentions stored so far, once per store; later ingests add theirs."""
@@ -177,7 +177,7 @@ class StreamIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         recs = self.new_records(batch, batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
-        self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
+        self.store.write_batch(st.RECORDS, records.offset_bitmaps(recs), batch_id)
         if written and len(self.targets) > 1:
             self.refresh(batch_id)
         if not batch.isEmpty():
@@ -204,7 +204,7 @@ class StreamIngest:
         batch_id = self.store.next_job(st.RECORDS)
         recs = self.new_records(self.subscribed(records_df), batch_id).checkpoint()
         written = self.write_rows(self.plan(recs, batch_id), batch_id)
-        self.store.write_batch(st.RECORDS, recs.select(*records.RECORD_KEY), batch_id)
+        self.store.write_batch(st.RECORDS, records.offset_bitmaps(recs), batch_id)
         if written and len(self.targets) > 1:
             self.refresh(batch_id)
         return written

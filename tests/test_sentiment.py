@@ -75,6 +75,8 @@ def model_score(text: str | None) -> Decimal:
             v = v + boost * scale
             if prev.lower() in s.NEGATIONS or "n't" in prev.lower():
                 v = v * s.NEGATION_SCALAR
+        if i > 2 and lowered[i - 3] not in lex:
+            v -= s.BOOST * sum(" ".join(lowered[j:j + 2]) in ("kind of", "sort of", "just enough") for j in (i - 3, i - 2))
         if but > 0 and i + 1 < but:
             v *= s.BUT_BEFORE
         elif but > 0 and i + 1 > but:
@@ -105,6 +107,10 @@ CASES = {
     "booster_near": "very good",
     "booster_far": "very much more good",
     "dampener": "slightly bad",
+    "dampening_phrase": "it is kind of good",
+    "dampening_phrase_far": "was Sort of a so good",
+    "dampening_phrase_at_start": "kind of good",
+    "dampening_phrase_after_lexicon_word": "bad kind of good",
     "caps_booster": "it is VERY good",
     "negation": "not good",
     "negation_far": "never was it good",
@@ -145,6 +151,7 @@ def test_rules_move_scores_the_right_way(scores):
     assert scores["plain"] > 0 and scores["negation"] < 0
     assert scores["booster_near"] > scores["plain"] > 0
     assert scores["dampener"] > model_score("bad")
+    assert 0 < scores["dampening_phrase"] < scores["plain"]
     assert scores["exclaim"] > model_score("good")
     assert scores["caps_word"] > model_score("this is good news")
     assert scores["unknown_words_only"] == scores["empty"] == scores["null"] == 0

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from mentionflow.functions.timecol import fetch_span, report_time
+from mentionflow.operators import records
 from mentionflow.plans import dashboard, hourly, rollup, store_reports
 from mentionflow.plans import ingest_reports as ir
 from mentionflow.session import scratch_dir
@@ -72,8 +73,8 @@ def test_hourly_totals_follow_the_ingest(spark, odd):
     """Stored totals equal those computed anew, and a window over them equals the full rollup, cut hours included."""
     ingest = build_ingest(spark, odd, scratch_dir(spark, "hours"))
     ingest.fill_hours()
-    records = read_table(spark, odd, "messages")
-    assert ingest.run_batch(records) > 0 and ingest.run_batch(records) == 0
+    fetched = read_table(spark, odd, "messages")
+    assert ingest.run_batch(fetched) > 0 and ingest.run_batch(fetched) == 0
     hours, tables = ingest.store.read(st.HOURS), ingest.tables()
     assert spark_rows(hourly.merged(hours, ["crypto_id", "hour"])) == spark_rows(hourly.hourly_totals(tables.news, tables.social))
     at = ingest.refresh_as_of
@@ -90,6 +91,18 @@ def test_crawl_cycle_stores_each_url_once(spark, odd):
     assert urls and len(urls) == len(set(urls)) and not stored & set(urls)
 
 
+def test_ledger_has_one_bit_for_each_offset(spark):
+    """Offsets with gaps, at the edges of a row, in any order, and of several partitions."""
+    offsets = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, 3_000_000_000, *range(100, 5_000, 3)]
+    read = spark.createDataFrame([("a", 0, o) for o in offsets] + [("a", 1, 2), ("b", 0, 2)], "topic STRING, partition INT, offset LONG")
+    ledger = records.offset_bitmaps(read.where("offset % 2 = 0")).unionByName(records.offset_bitmaps(read.where("offset % 2 = 1")))
+    assert ledger.count() < 15
+    asked = spark.createDataFrame([(t, p, o) for t in "abc" for p in (0, 1) for o in {*offsets, *range(5_100), 32_766, 65_535}] + [("a", 0, None)],
+                                  read.schema)
+    new = {tuple(r) for r in records.unread(asked, ledger).collect()}
+    assert new == {tuple(r) for r in asked.collect()} - {tuple(r) for r in read.collect()}
+
+
 def test_empty_tables_keep_their_columns(spark):
     store = st.TableStore(spark, scratch_dir(spark, "setup"))
     for name in st.APPEND_TABLES:

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from mentionflow.plans import upkeep
+from mentionflow.session import scratch_dir
+from mentionflow.sources import store as st
+from mentionflow.sources.tables import read_table
 from tests.conftest import duck, duck_rows, spark_rows
 
 DAYS = [dt.datetime(2030, 1, d) for d in range(1, 10)]
@@ -33,3 +39,25 @@ def test_reports_change_only_stored_rows(spark, sf_dir):
     ids = [r[0] for r in spark_rows(upkeep.refresh_post_scores_report(spark, sf_dir))]
     stored = {r[0] for r in duck_rows(con, "SELECT id FROM social_mentions")}
     assert ids and len(ids) == len(set(ids)) and set(ids) <= stored
+
+
+def test_changed_tables_are_in_the_named_store(spark, odd_dir):
+    """The new tables hold the old rows with the changes alone, and a second run finds nothing to remove."""
+    news, posts = (read_table(spark, odd_dir, name) for name in (st.NEWS, st.SOCIAL))
+    store = st.TableStore(spark, scratch_dir(spark, "upkeep"))
+    removed = upkeep.merge_repeated_articles(news, store)
+    left = store.read(st.NEWS).select(*news.columns)
+    gone = news.join(removed, "id", "left_semi")
+    assert removed.count() > 0 and spark_rows(left.unionByName(gone.select(*news.columns))) == spark_rows(news)
+    assert upkeep.repeated_articles(left).count() == 0
+    with pytest.raises(ValueError):
+        upkeep.merge_repeated_articles(left, store)
+
+    chosen = posts.where("url IS NOT NULL").orderBy("id").limit(1).select("url", "fetch_date")
+    later = chosen.select("url", (F.col("fetch_date") + F.expr("INTERVAL 1 DAY")).alias("fetch_date"), F.lit("Reddit").alias("topic"),
+                          F.lit(0).alias("partition"), F.lit(0).alias("offset"), F.lit(0).alias("pos"), F.lit(-7).alias("score"),
+                          F.lit(None).cast("int").alias("comment_count")).withColumn("timestamp", F.col("fetch_date"))
+    changed = {r.id for r in upkeep.refresh_post_scores(posts, later, store).collect()}
+    now = store.read(st.SOCIAL).select(*posts.columns)
+    assert changed and spark_rows(now) == spark_rows(
+        posts.withColumn("score", F.when(F.col("id").isin(changed), -7).otherwise(F.col("score"))))
