@@ -73,6 +73,16 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast("bigint"))
 
 
+def joined_count(rows: Column, others: Column) -> Column:
+    """How often ``rows`` appear once joined to ``others``: a product; NULL where it is beyond BIGINT."""
+    return F.try_multiply(rows, F.greatest(others, F.lit(1).cast("bigint")))
+
+
+def _pairs(rows: Column, others: Column) -> Column:
+    """The exact product of two counts, for ranking."""
+    return rows.cast("decimal(19,0)") * others.cast("decimal(19,0)")
+
+
 def _sign_flag(total: str, count: str) -> Column:
     """1.0 when the exact mean is >= 0, 0.0 when negative, NULL with no values.
 
@@ -180,9 +190,9 @@ def media_sentiments(tables: MentionTables, as_of=None, k: int = 3, fan_out: boo
     n, s = _zero("n"), _zero("s")
     if fan_out:
         n_old, s_old = n - _zero("n_recent"), s - _zero("s_recent")
-        rank = n * s - n_old * s_old
+        rank = _pairs(n, s) - _pairs(n_old, s_old)
         eligible = (rank > 0) | (n == 0) | (s == 0)
-        news_mult, social_mult = F.greatest(s, F.lit(1)), F.greatest(n, F.lit(1))
+        news_mult, social_mult = s, n
     else:
         rank = _zero("n_recent") + _zero("s_recent")
         eligible = F.lit(True)
@@ -193,17 +203,17 @@ def media_sentiments(tables: MentionTables, as_of=None, k: int = 3, fan_out: boo
             .orderBy(F.desc("rank"), F.asc("crypto_id"))
             .limit(k)
             .select("crypto_id", "crypto_name", "symbol",
-                    (news_mult * _zero("n_pos")).alias("positive_news_sentiment_count"),
-                    (news_mult * _zero("n_neg")).alias("negative_news_sentiment_count"),
-                    (social_mult * _zero("s_pos")).alias("positive_social_sentiment_count"),
-                    (social_mult * _zero("s_neg")).alias("negative_social_sentiment_count")))
+                    joined_count(_zero("n_pos"), news_mult).alias("positive_news_sentiment_count"),
+                    joined_count(_zero("n_neg"), news_mult).alias("negative_news_sentiment_count"),
+                    joined_count(_zero("s_pos"), social_mult).alias("positive_social_sentiment_count"),
+                    joined_count(_zero("s_neg"), social_mult).alias("negative_social_sentiment_count")))
 
 
 def asset_summary(tables: MentionTables, as_of=None, fan_out: bool = True) -> DataFrame:
     """Per-asset change in post count, volumes and sentiment sign flags, ordered by name."""
     n, s = _zero("n"), _zero("s")
     if fan_out:
-        social_count, news_count = s * F.greatest(n, F.lit(1)), n * F.greatest(s, F.lit(1))
+        social_count, news_count = joined_count(s, n), joined_count(n, s)
     else:
         social_count, news_count = s, n
     return (_both_stats(tables, as_of)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.functions.timecol import (DAY_MICROS, HOUR_MICROS, as_of_value, minus_hours,
                                            ts_lit)
-from mentionflow.plans.dashboard import percent_change
+from mentionflow.plans.dashboard import joined_count, percent_change
 from mentionflow.sources.tables import MentionTables, fetched
 
 METRIC_COLUMNS = ["crypto_id", "news_count", "social_count", "avg_news_sentiment",
@@ -51,12 +51,12 @@ def _mean(total: str, count: str) -> Column:
 def metric_values(fan_out: bool) -> list[Column]:
     n = F.coalesce(F.col("news_count"), F.lit(0).cast("bigint"))
     s = F.coalesce(F.col("social_count"), F.lit(0).cast("bigint"))
-    mult = F.greatest(n, F.lit(1).cast("bigint")) if fan_out else F.lit(1).cast("bigint")
+    beside = n if fan_out else F.lit(1).cast("bigint")
     return [n.alias("news_count"), s.alias("social_count"),
             _mean("n_sum", "n_cnt").alias("avg_news_sentiment"),
             _mean("s_sum", "s_cnt").alias("avg_social_sentiment"),
-            (mult * F.col("comments")).alias("total_comments"),
-            (mult * F.col("score_sum")).alias("total_score")]
+            joined_count(F.col("comments"), beside).alias("total_comments"),
+            joined_count(F.col("score_sum"), beside).alias("total_score")]
 
 
 def window_metrics(tables: MentionTables, as_of=None, window_hours: float = 24,

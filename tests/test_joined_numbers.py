@@ -86,6 +86,11 @@ def test_media_sentiments(tables):
     assert [tuple(r) for r in dashboard.media_sentiments(tables, NOW).collect()] == [r[1:] for r in sorted(ranked)[:3]]
 
 
+def test_counts_beyond_bigint_are_null(spark):
+    counts = spark.createDataFrame([(3, 0), (3, 5), (4_000_000_000, 4_000_000_000)], "a LONG, b LONG")
+    assert [r[0] for r in counts.select(dashboard.joined_count(counts.a, counts.b)).collect()] == [3, 15, None]
+
+
 def test_window_metrics(tables):
     want = []
     for asset, _, _ in ASSETS:
