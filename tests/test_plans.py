@@ -53,3 +53,14 @@ def test_check_sees_a_literal_double_join(spark):
     doubled = (t.assets.join(t.news, "crypto_id", "left").join(t.social, "crypto_id", "left")
                .groupBy(t.assets["crypto_id"]).count())
     assert _fact_to_fact_joins(doubled._jdf.queryExecution().optimizedPlan()) == 1
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    """Pages may be large, so a task must not collect thousands of them for Python."""
+    from mentionflow.functions import jsontext
+
+    pages = spark.range(2).selectExpr("CAST('{}' AS BINARY) AS value", "'{}' AS body", "1 AS asset")
+    for column in (jsontext.decode_payload(pages.value), jsontext.decode_body(pages.body),
+                   jsontext.tag_objects(pages.body, pages.asset)):
+        physical = pages.select(column.alias("made"))._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in physical and "ArrowEvalPython" not in physical
