@@ -26,12 +26,14 @@ SOFTENING = 15.0
 #: Word tables up to this size are sent to every task; larger ones are joined by a shuffle.
 SEND_ROWS = 200_000
 
-_EDGE = r"[!-/:-@\[-`{-~]+"
+_MARK = r"[!-/:-@\[-`{-~]"
+#: ASCII punctuation at the start or at the end of a word; a run is tried once, so long ones cost no more.
+_EDGES = rf"(?U)(?<![^\s]){_MARK}++|(?<!{_MARK}){_MARK}++(?![^\s])"
 
 
 def text_words(text: Column) -> Column:
     """Words between white space, without ASCII punctuation at their ends; single characters are dropped."""
-    bare = F.transform(F.split(text, r"(?U)\s+"), lambda w: F.regexp_replace(w, f"^{_EDGE}|{_EDGE}$", ""))
+    bare = F.split(F.regexp_replace(text, _EDGES, ""), r"(?U)\s+")
     return F.filter(bare, lambda w: F.char_length(w) > 1)
 
 
@@ -56,15 +58,18 @@ def score_by_rules(texts: DataFrame, key: list[str], text_col: str, words: DataF
     split = texts.select(*key, text_words(text).alias("words"),
                          F.regexp_count(text, F.lit("!")).alias("exclamations"),
                          F.regexp_count(text, F.lit(r"\?")).alias("questions"))
+    # What holds for a whole text is found before its words become rows, so once and not for each word.
+    lowered = split.select("*", F.transform("words", F.lower).alias("lowers"),
+                           F.exists("words", lambda w: ~in_capitals(w)).alias("mixed"))
     # Each word takes its three predecessors along, so no exploded row holds the text.
     placed = F.transform("words", lambda word, k: F.struct(
-        word.alias("word"), k.alias("place"),
-        *[F.when(k >= n, F.lower(F.get("words", k - n))).alias(f"before{n}") for n in (1, 2, 3)]))
-    each = split.select(*key, "exclamations", "questions",
-                        F.exists("words", lambda w: ~in_capitals(w)).alias("mixed"),
-                        (F.array_position(F.transform("words", F.lower), "but") - 1).alias("but"), F.inline(placed))
+        word.alias("word"), k.alias("place"), F.get("lowers", k).alias("lower"),
+        *[F.when(k >= n, F.get("lowers", k - n)).alias(f"before{n}") for n in (1, 2, 3)]))
+    each = (lowered.select(*key, "exclamations", "questions", "mixed", placed.alias("placed"),
+                           (F.array_position("lowers", "but") - 1).alias("but"))
+            .select(*key, "exclamations", "questions", "mixed", "but", F.inline_outer("placed")))
     valences = rules.where("kind = 'valence'").select(F.col("token").alias("lower"), F.col("value").alias("valence"))
-    found = each.withColumn("lower", F.lower("word")).join(valences, "lower")
+    found = each.join(valences, "lower")
     for n in (1, 2, 3):
         acting = rules.where("kind <> 'valence'").select(
             F.col("token").alias(f"before{n}"), F.struct("kind", (F.col("value") * F.when(

@@ -62,3 +62,13 @@ def test_stored_texts(spark):
     want |= {("social_mentions", r["id"]): f'{r["title"] or ""}. {r["content"] or ""}' for r in rows(folder, "social_mentions")}
     got = {(r.target, r.id): float(r.score) for r in sentiment_rules_report(spark, folder).collect()}
     assert got == {k: pytest.approx(plain_score(t, words), abs=5.1e-5) for k, t in want.items()}
+
+
+def test_whole_text_is_read_once_not_for_each_word(spark):
+    """What holds for a text is found before its words become rows; else the time grows with the square of its length."""
+    texts = spark.createDataFrame([(1, "GOOD but bad")], "id INT, text STRING")
+    words = spark.createDataFrame([("good", "valence", 1.9)], "token STRING, kind STRING, value DOUBLE")
+    plan = score_by_rules(texts, ["id"], "text", words)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate", 1)
+    for step in ("exists(", "array_position("):
+        assert step not in above and step in below
