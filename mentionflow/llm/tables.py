@@ -13,15 +13,21 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+#: Parquet files of rows that each hold megabytes: a row group ends after a few of them, not after a hundred.
+FEW_ROWS_TOGETHER = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1",
+                     "parquet.block.size.row.check.min": "1"}
+
+
+def saved(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write a result below the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive lost executors, and the
-    result is computed once however often it is used.
+    result is computed once however often it is used. With ``large_rows``, tasks
+    that write or read it hold a few rows at a time.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**FEW_ROWS_TOGETHER if large_rows else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

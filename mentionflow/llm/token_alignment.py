@@ -114,7 +114,7 @@ class WordAligner:
     character that is surely not blank, or at the start of a text.
     """
 
-    #: Distinct stretches kept before the memory of earlier texts is given up.
+    #: Distinct stretches kept at most; before there are more, those of earlier texts are given up.
     KEEP = 400_000
     #: Stretches that are encoded as one text.
     TOGETHER = 2_000
@@ -228,7 +228,7 @@ class WordAligner:
         offsets = np.append(at, len(spaced)).astype(np.int64)
         parts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(spaced)).dictionary_encode()
         texts = parts.dictionary.to_pylist()
-        if len(self.known) > self.KEEP:
+        if len(self.known) + sum(t not in self.known for t in texts) > self.KEEP:
             self.forget()
         self.learn([t for t in texts if t not in self.known])
         number = np.fromiter(map(self.known.__getitem__, texts), dtype=np.int64, count=len(texts))
@@ -363,7 +363,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, key
 
     kinds = {"LONG": pa.int64(), "BINARY": pa.binary(), "ARRAY<STRING>": pa.list_(pa.string())}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split(" ") for c in BLOCK_SCHEMA.split(", "))])
-    blocks = saved(docs.select(key, text).mapInArrow(encode, BLOCK_SCHEMA), "aligned")
+    blocks = saved(docs.select(key, text).mapInArrow(encode, BLOCK_SCHEMA), "aligned", large_rows=True)
     pairs = blocks.select("block", "pairs", "pair_docs").mapInArrow(
         block_pairs, "block LONG, place INT, pair LONG, docs LONG")
     totals = saved(pairs.groupBy("pair").agg(F.sum("docs").alias("docs")), "pair-counts")
