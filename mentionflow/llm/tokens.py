@@ -14,9 +14,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,18 +108,29 @@ def decode_ids(block_starts: bytes, blocks: bytes, begin: int = 0, end: int | No
     return ids[begin - shift:None if end is None else end - shift]
 
 
+#: Bytes that surely begin a non-blank character; some others begin Unicode blanks.
+_SOLID = np.ones(256, dtype=bool)
+_SOLID[:33] = False
+_SOLID[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_SPACE = np.isin(np.arange(256), [10, 32])
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
+_ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# Two-byte characters that are surely letters: most of Latin and Cyrillic, without the signs for times and divide.
+_LETTER_FIRST = np.isin(np.arange(256), [*range(0xC3, 0xC9), 0xD0, 0xD1])
+_LETTER_SECOND = np.isin(np.arange(256), [b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)])
+
+
 class TextEncoder:
     """Encodes batches of texts; equal stretches of text are encoded once.
 
-    The byte-level split pattern always breaks before a space that a
-    non-blank character follows, so texts can be cut there and the ids of the
-    pieces joined. Other tokenizers get whole texts.
+    The byte-level split pattern always breaks before a space or newline that a
+    non-blank character follows, and between a letter or digit and a punctuation
+    mark. So texts can be cut there, except in and before added tokens, and the
+    ids of the pieces joined. Other tokenizers get whole texts.
     """
 
     #: Pieces that are encoded as one text.
     TOGETHER = 2_000
-    #: A space and a character that is surely not a Unicode blank.
-    JOINS = re.compile("^ [^\\x00-\\x20\\x80-\\xbf\\u1000-\\u3fff]")
 
     def __init__(self, tokenizer_file: str, keep_pieces: int = 1_500_000):
         #: Pieces kept before the memory of earlier batches is given up.
@@ -128,57 +141,76 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         rules = json.loads(self.tokenizer.to_str())
         split = rules.get("pre_tokenizer") or {}
+        self.added = [t["content"] for t in rules["added_tokens"]]
         self.cut = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                     and not split.get("add_prefix_space") and not rules.get("normalizer")
-                    and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
+                    and not any(t["content"].split() != [t["content"]] or t["lstrip"] or t["rstrip"] or t["single_word"]
                                 for t in rules["added_tokens"]))
-        # Bytes that surely begin a non-blank character; some others begin Unicode blanks.
-        self.solid = np.ones(256, dtype=bool)
-        self.solid[:33] = False
-        self.solid[[0xC2, 0xE1, 0xE2, 0xE3]] = False
         # A byte-level token has one character for each byte it stands for.
         self.width = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.width[number] = len(token)
         for token in rules["added_tokens"]:
             self.width[token["id"]] = len(token["content"].encode())
-        self.fresh: list[np.ndarray] = []
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.starts, self.used = np.zeros(1 << 20, dtype=np.uint32), np.zeros(1, dtype=np.int64), 0
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode new pieces: those that begin with a plain space in long texts, cut again by byte counts."""
-        joined, alone = [], []
-        for text in texts:
-            (joined if self.cut and self.JOINS.match(text) else alone).append(text)
-        groups = [joined[k:k + self.TOGETHER] for k in range(0, len(joined), self.TOGETHER)] + [[t] for t in alone]
-        for group in groups:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(group)], add_special_tokens=False)[0].ids,
+        self.ids, self.starts = np.zeros(1 << 20, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Marks the bytes where a piece begins, apart from the first of each text."""
+        begins = np.zeros(len(data), dtype=bool)
+        if not self.cut:
+            return begins
+        begins[:-1] = _SPACE[data[:-1]] & _SOLID[data[1:]]
+        word = _ALNUM[data[:-1]]
+        word[1:] |= _LETTER_FIRST[data[:-2]] & _LETTER_SECOND[data[1:-1]]
+        begins[1:] |= word & _MARK[data[1:]]
+        for token in self.added:
+            for found in re.finditer(re.escape(token.encode()), data):
+                begins[max(found.start() - 1, 0):found.end()] = False
+        return begins
+
+    def joinable(self, texts: pa.Array) -> np.ndarray:
+        """Which pieces have the same ids wherever they stand: those that begin with a space and a non-blank."""
+        data, rows = text_bytes(texts)
+        joinable = np.zeros(len(texts), dtype=bool)
+        if self.cut:
+            longer = np.flatnonzero(np.diff(rows) > 1)
+            joinable[longer] = _SPACE[data[rows[longer]]] & _SOLID[data[rows[longer] + 1]]
+            for token in self.added:
+                joinable &= ~pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return joinable
+
+    def learn(self, texts: pa.Array) -> np.ndarray:
+        """Encode new pieces and return their numbers; joinable ones go in long texts, cut again by byte counts."""
+        joinable = self.joinable(texts)
+        joined, alone = np.flatnonzero(joinable), np.flatnonzero(~joinable)
+        groups = [joined[k:k + self.TOGETHER] for k in range(0, len(joined), self.TOGETHER)]
+        used, ends = int(self.starts[-1]), [self.starts]
+        for group in [*groups, *alone.reshape(-1, 1)]:
+            data, rows = text_bytes(texts.take(pa.array(group)))
+            ids = np.array(self.tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)[0].ids,
                            dtype=np.uint32)
-            ends = np.array([len(ids)])
-            if len(group) > 1:
-                sizes = np.cumsum([len(t.encode()) for t in group])
-                ends = np.searchsorted(np.cumsum(self.width[ids]), sizes) + 1
-            if self.used + len(ids) > len(self.ids):
+            if used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), dtype=np.uint32)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
-            self.fresh.append(ends + self.used)
-            self.used += len(ids)
-        self.starts = np.concatenate([self.starts, *self.fresh])
-        self.fresh = []
+            self.ids[used:used + len(ids)] = ids
+            ends.append(used + (np.searchsorted(np.cumsum(self.width[ids]), rows[1:]) + 1 if len(group) > 1
+                                else np.array([len(ids)])))
+            used += len(ids)
+        numbers = np.empty(len(texts), dtype=np.int64)
+        numbers[np.concatenate([joined, alone])] = np.arange(len(texts)) + len(self.starts) - 1
+        self.starts = np.concatenate(ends)
+        return numbers
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and the number of ids of each text."""
         data, rows = text_bytes(column)
         if not len(data):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(rows) - 1, dtype=np.int64)
-        begins = np.zeros(len(data), dtype=bool)
-        if self.cut:
-            begins[:-1] = (data[:-1] == 32) & self.solid[data[1:]]
+        begins = self.cuts(data)
+        begins[rows[1:] - 1] = False  # blanks that end a text stay together, whatever the next one begins with
         begins[rows[:-1][rows[:-1] < len(data)]] = True
         at = np.flatnonzero(begins)
         offsets = np.append(at, len(data)).astype(np.int64)
@@ -186,9 +218,12 @@ class TextEncoder:
         texts = parts.dictionary.to_pylist()
         if len(self.known) > self.keep_pieces:
             self.forget()
-        self.learn([t for t in texts if t not in self.known])
-        number = np.fromiter(map(self.known.__getitem__, texts), dtype=np.int64, count=len(texts))
-        first, lengths = self.starts[number], np.diff(self.starts)[number]
+        number = np.fromiter(map(self.known.get, texts, repeat(-1)), dtype=np.int64, count=len(texts))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = self.learn(parts.dictionary.take(pa.array(new)))
+            self.known.update(zip(map(texts.__getitem__, new.tolist()), number[new].tolist()))
+        first, lengths = self.starts[number], self.starts[number + 1] - self.starts[number]
         number = parts.indices.to_numpy()
         first, lengths = first[number], lengths[number]
         ends = np.cumsum(lengths)

@@ -144,6 +144,21 @@ def test_pieces_give_the_ids_of_the_whole_text(text):
     assert coder.encode(pa.array([text]))[0].tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_end_with_their_text():
+    texts = ["x\n\n", "y  ", "", "\n", "Zoé, 3×4.5 ", " \t <|endoftext|>", "a  <|endoftext|>, b", "it's(<|endoftext|>)", "ж!?"]
+    coder = tokens.TextEncoder(tokens.tokenizer_path())
+    ids, lengths = coder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [
+        coder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_or_line_end_follows():
+    coder = tokens.TextEncoder(tokens.tokenizer_path())
+    coder.encode(pa.array(["so words, words. words! words\nwords café; café: café"]))
+    assert [piece for piece in coder.known if "words" in piece] == [" words", "\nwords"]
+    assert [piece for piece in coder.known if "café" in piece] == [" café"]
+
+
 def test_blocks_keep_outliers():
     ids = np.array([5] * 9000 + [4_000_000_000] + list(range(20_000)), dtype=np.uint32)
     starts, blocks = tokens.encode_ids(ids)
