@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +21,34 @@ FEW_ROWS_TOGETHER = {"parquet.block.size": str(16 << 20), "parquet.page.size.row
                      "parquet.block.size.row.check.min": "1"}
 
 
-def saved(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+@contextmanager
+def batches_of(spark: SparkSession, size: int | None) -> Iterator[None]:
+    """Queries run inside hand Python workers at most about ``size`` bytes at a time; None leaves the session's limit.
+
+    The executor builds a batch outside its heap before it sends it, so large ones take memory there too.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    try:
+        if size is not None:
+            spark.conf.set(limit, str(size))
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
+def saved(df: DataFrame, name: str, large_rows: bool = False, batch_bytes: int | None = None) -> DataFrame:
     """Write a result below the shared checkpoint folder and read it back.
 
     Later steps then start from files that survive lost executors, and the
     result is computed once however often it is used. With ``large_rows``, tasks
-    that write or read it hold a few rows at a time.
+    that write or read it hold a few rows at a time. ``batch_bytes`` limits what
+    Python workers get at once.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.options(**FEW_ROWS_TOGETHER if large_rows else {}).parquet(path)
+    with batches_of(spark, batch_bytes):
+        df.write.options(**FEW_ROWS_TOGETHER if large_rows else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

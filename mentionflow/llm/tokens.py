@@ -263,7 +263,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                 segment += 1
 
     ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
-    return saved(ordered.mapInArrow(encode, SEGMENT_SCHEMA), "tokens")
+    return saved(ordered.mapInArrow(encode, SEGMENT_SCHEMA), "tokens", batch_bytes=4 * segment_bytes)
 
 
 def read_tokens(segments: DataFrame) -> DataFrame:
